@@ -14,7 +14,6 @@ from hangar.functions import liability_from_totals, registry_key
 from hangar.functions.tails import strip_edge_space
 from hangar.operators.assets import DEFAULT_THRESHOLD, asset_rollup, at_risk
 from hangar.operators.scalars import with_scalars
-from hangar.sources.tables import MASTER_COLUMNS, MODEL_COLUMNS
 
 # The model catalogue is a fixed reference list (a few hundred lines); it
 # is broadcast only when its counted size stays under this bound.
@@ -72,38 +71,46 @@ def _checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def select_available(df: DataFrame, wanted) -> DataFrame:
+    """The wanted columns that exist in ``df``, in the wanted order."""
+    present = set(df.columns)
+    return df.select(*[c for c in wanted if c in present])
+
+
 def enrich_registry(master: DataFrame, models: DataFrame) -> DataFrame:
     """Each registry master line with its model details, by trimmed model code.
 
-    A line without a match (or with a NULL code) stays once with NULL model
+    Output columns: the master's columns, then the catalogue's (a catalogue
+    column whose name the master already uses gets a ``_model`` suffix). A
+    line without a match (or with a NULL code) stays once with NULL model
     columns; a code listed twice in the catalogue yields two rows. The
     catalogue is broadcast after checking its size; beyond the bound the
     join shuffles.
     """
-    m = models.select(*[F.col(c) for c in MODEL_COLUMNS]).withColumn(
-        "_code", strip_edge_space(F.col("code"))
-    )
+    model_names = [c if c not in master.columns else f"{c}_model" for c in models.columns]
+    m = models.toDF(*model_names)
+    code = "code" if "code" in m.columns else "code_model"
+    m = m.withColumn("_code", strip_edge_space(F.col(code)))
     m = _checked_broadcast(m, MODEL_BROADCAST_ROWS)
-    reg = master.select(*[F.col(c) for c in MASTER_COLUMNS]).withColumn(
-        "_mcode", strip_edge_space(F.col("mfr_mdl_code"))
-    )
+    reg = master.withColumn("_mcode", strip_edge_space(F.col("mfr_mdl_code")))
     return reg.join(m, F.col("_mcode") == F.col("_code"), "left").select(
-        *MASTER_COLUMNS, *MODEL_COLUMNS
+        *master.columns, *model_names
     )
 
 
 def aircraft_dimension(enriched: DataFrame, active: DataFrame) -> DataFrame:
     """Enriched registry lines of flown aircraft, keyed by the registry key.
 
-    ``n_number`` is replaced by its key; values are kept as stored and
-    repeated registry lines stay repeated.
+    ``n_number`` is replaced by its key; the other columns are kept as
+    stored (those of :data:`AIRCRAFT_DIM_COLUMNS` that exist) and repeated
+    registry lines stay repeated.
     """
     keyed = enriched.withColumn("_key", registry_key("n_number"))
     flown = keyed.join(
         active.select(F.col("tail_key").alias("_key")), "_key", "left_semi"
     )
-    return flown.select(
-        F.col("_key").alias("n_number"), "mfr", "model", "year_mfr", "type_acft", "no_seats"
+    return select_available(
+        flown.drop("n_number").withColumnRenamed("_key", "n_number"), AIRCRAFT_DIM_COLUMNS
     )
 
 
