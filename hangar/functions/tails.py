@@ -22,10 +22,13 @@ UNKNOWN_TAIL = "UNKNOWN"
 # The audit's view of a flight without a tail: registry_key(UNKNOWN_TAIL).
 UNKNOWN_KEY = "NUNKNOWN"
 
-# Unicode whitespace (tabs, no-break and ideographic spaces, line and
-# paragraph separators) plus the ASCII file/group/record/unit separators,
-# which Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Whitespace stripped from registrations: every character Python's
+# ``str.isspace`` accepts (tabs, line breaks, the ASCII separators, no-break,
+# ideographic and other Unicode spaces), derived by that rule.
+EDGE_SPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
+# Inserts "N" at the start of a value that does not already begin with it.
+_MISSING_N = "^(?!N)"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,24 +39,33 @@ def standardize_tail(c: Column | str) -> Column:
     """The flight fact's tail: never NULL, spaces trimmed, case kept."""
     c = _col(c)
     t = F.trim(c)
-    return (
-        F.when(c.isNull() | (t == ""), F.lit(UNKNOWN_TAIL))
-        .when(t.startswith("N"), t)
-        .otherwise(F.concat(F.lit("N"), t))
-    )
+    return F.when(c.isNull() | (t == ""), F.lit(UNKNOWN_TAIL)).otherwise(_with_n(t))
+
+
+def _with_n(t: Column) -> Column:
+    """``t`` with a capital N in front unless it already starts with one."""
+    return F.concat(F.when(t.startswith("N"), F.lit("")).otherwise(F.lit("N")), t)
 
 
 def strip_edge_space(c: Column | str) -> Column:
     """Remove Unicode whitespace at both ends (tabs and no-break spaces too)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def registry_key(c: Column | str) -> Column:
     """The reconciliation key: stripped, upper-cased, ``N``-prefixed."""
-    s = F.upper(strip_edge_space(c))
-    return F.when(s.startswith("N"), s).otherwise(F.concat(F.lit("N"), s))
+    return F.regexp_replace(F.upper(strip_edge_space(c)), _MISSING_N, "N")
 
 
 def flight_key(tail_number: Column | str) -> Column:
-    """The key of a raw flight tail as the audit sees it: key(tail(x))."""
-    return registry_key(standardize_tail(tail_number))
+    """The key of a raw flight tail as the audit sees it: key(tail(x)).
+
+    A fact tail always starts with a capital N (or is UNKNOWN), which the
+    strip keeps and the upper-casing preserves, so key(tail(x)) reduces to
+    upper(strip(tail(x))) for present tails and to NUNKNOWN otherwise.
+    """
+    c = _col(tail_number)
+    t = F.trim(c)
+    return F.when(c.isNull() | (t == ""), F.lit(UNKNOWN_KEY)).otherwise(
+        F.upper(strip_edge_space(_with_n(t)))
+    )

@@ -21,7 +21,7 @@ from hangar.functions import (
     lenient_int,
     maintenance_liability,
     positive_minutes,
-    registry_key,
+    flight_key,
     standardize_tail,
 )
 
@@ -66,7 +66,7 @@ def price_flights(raw: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
     acc = accrues(F.col("cancelled_flag"), F.col("air_time"))
     return parsed.select(
         "*",
-        registry_key("tail").alias("tail_key"),
+        flight_key("Tail_Number").alias("tail_key"),
         acc.alias("accruing"),
         F.when(acc, F.col("air_time")).otherwise(F.lit(0)).alias("air_minutes"),
         F.when(acc, F.lit(1)).otherwise(F.lit(0)).alias("cycles"),
@@ -78,7 +78,7 @@ def price_flights(raw: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
 
 def is_asset_flight() -> Column:
     """Flights that belong to an identified aircraft (not the missing-tail key)."""
-    return F.col("tail_key").isNotNull() & (F.col("tail_key") != UNKNOWN_KEY)
+    return F.col("tail_key") != UNKNOWN_KEY
 
 
 def is_cancelled() -> Column:
