@@ -2,17 +2,19 @@
 
 Spark evaluates ``row_number() OVER (ORDER BY ...)`` without a partition
 clause in one task, which does not survive a large input. :func:`ordered_scan`
-computes the same numbers in parallel:
+computes the same numbers in parallel, entirely in the JVM:
 
 1. range-partition the rows on the ordering and sort each partition (Spark
    samples the key to balance the ranges);
-2. scan each partition in order through Arrow, numbering rows and keeping
-   running sums local to the partition;
+2. in the same stage, tag each row with its partition and its position in
+   that partition (``monotonically_increasing_id`` minus the partition's
+   offset in that id);
 3. cut the lineage with a reliable checkpoint, so every later use sees the
    very same partitions;
 4. total each partition (one row per partition), prefix-sum those totals
    and broadcast them back: that table has at most as many rows as there are
-   range partitions, a bound fixed by the caller.
+   range partitions, a bound fixed by the caller. Running sums within a
+   partition are a window over that partition only.
 
 The ordering must be total (unique keys) when positions are reported, so the
 numbering does not depend on the partitioning. Quantiles only read values,
@@ -21,11 +23,8 @@ which ties do not change.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,34 +37,6 @@ _POS = "_scan_local_position"
 _INTEGRAL = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 
 
-def _local_scan(sum_names: Sequence[str]):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx is not None else 0
-        seen = 0
-        running = {name: 0 for name in sum_names}
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            arrays = list(batch.columns)
-            names = list(batch.schema.names)
-            for name in sum_names:
-                values = batch.column(names.index(name)).fill_null(0)
-                cum = pc.add(pc.cumulative_sum(values), running[name])
-                running[name] = cum[-1].as_py()
-                arrays.append(cum)
-                names.append(f"_scan_run_{name}")
-            arrays.append(pa.array([pid] * n, pa.int64()))
-            names.append(_PID)
-            arrays.append(pa.array(range(seen + 1, seen + n + 1), pa.int64()))
-            names.append(_POS)
-            seen += n
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    return scan
-
-
 def ordered_scan(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -82,51 +53,39 @@ def ordered_scan(
     spark = df.sparkSession
     checkpoint_dir(spark)
     n_parts = partitions or shuffle_partitions(spark)
-    prepared = df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(
-        *order_by
-    )
-    in_names = []
-    for name in sums:
-        target = "bigint" if isinstance(df.schema[name].dataType, _INTEGRAL) else "double"
-        prepared = prepared.withColumn(f"_scan_in_{name}", F.col(name).cast(target))
-        in_names.append(f"_scan_in_{name}")
-    scan_fields = list(prepared.schema.fields)
-    for name in in_names:
-        scan_fields.append(
-            T.StructField(f"_scan_run_{name}", prepared.schema[name].dataType, False)
-        )
-    scan_fields += [
-        T.StructField(_PID, T.LongType(), False),
-        T.StructField(_POS, T.LongType(), False),
-    ]
-    local = prepared.mapInArrow(_local_scan(in_names), T.StructType(scan_fields))
-    local = local.checkpoint(eager=True)
-
-    # A partition's totals are its row count and its last running values.
+    sorted_parts = df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
+    pid = F.spark_partition_id().cast("bigint")
+    local = sorted_parts.select(
+        "*",
+        pid.alias(_PID),
+        (F.monotonically_increasing_id() - F.shiftleft(pid, 33) + 1).alias(_POS),
+    ).checkpoint(eager=True)
+
+    run_cols = []
+    if sums:
+        within = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+        for name in sums:
+            target = "bigint" if isinstance(df.schema[name].dataType, _INTEGRAL) else "double"
+            value = F.coalesce(F.col(name).cast(target), F.lit(0).cast(target))
+            local = local.withColumn(f"_run_{name}", F.sum(value).over(within))
+            run_cols.append(name)
+
     totals = local.groupBy(_PID).agg(
-        F.max(_POS).alias("_off_count"),
-        *[F.max_by(f"_scan_run_{n}", _POS).alias(f"_off_{n}") for n in in_names],
+        F.max(_POS).alias("_n"),
+        *[F.max_by(f"_run_{n}", _POS).alias(f"_t_{n}") for n in run_cols],
     )
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         _PID,
-        F.coalesce(F.sum("_off_count").over(before), F.lit(0)).alias("_off_count"),
-        *[
-            F.coalesce(F.sum(f"_off_{n}").over(before), F.lit(0)).alias(f"_off_{n}")
-            for n in in_names
-        ],
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in run_cols],
     )
     # One row per range partition: bounded by n_parts, so it is broadcast.
     joined = local.join(F.broadcast(offsets), _PID)
     return joined.select(
-        *[F.col(f.name) for f in df.schema.fields],
-        (F.col(_POS) + F.col("_off_count")).alias(position),
-        *[
-            (F.col(f"_scan_run_{n}") + F.col(f"_off_{n}")).alias(
-                "running_" + n.removeprefix("_scan_in_")
-            )
-            for n in in_names
-        ],
+        *[F.col(f"`{f.name}`") for f in df.schema.fields],
+        (F.col(_POS) + F.col("_off")).alias(position),
+        *[(F.col(f"_run_{n}") + F.col(f"_off_{n}")).alias(f"running_{n}") for n in run_cols],
     )
 
 

@@ -55,8 +55,8 @@ def test_flight_ids_dense_and_stable(spark):
     rows = FLIGHTS * 3 + [FLIGHTS[0]] * 25
     df = spark.createDataFrame(rows, RAW_SCHEMA)
     results = []
-    for parts, chunk in ((1, 100_000), (7, 4)):
-        ids = assign_flight_ids(df.repartition(parts), chunk=chunk).collect()
+    for parts in (1, 7):
+        ids = assign_flight_ids(df.repartition(parts)).collect()
         assert sorted(r.Flight_ID for r in ids) == list(range(1, len(rows) + 1))
         by_line = Counter()
         for r in ids:
