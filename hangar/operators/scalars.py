@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row DataFrame to every row of ``df``.
+    """Append the columns of a one-row result to every row of ``df``.
 
-    ``one_row`` must be a global aggregate (exactly one row), so broadcasting
-    it is bounded by construction; the join is on a constant key and pairs
-    each row with that single row only.
+    ``one_row`` (a global aggregate) becomes a scalar subquery: Spark runs
+    it once, fails if it ever yields more than one row, and hands its value
+    to every task as a constant, so no join is planned.
     """
-    key = "_scalar_key"
-    left = df.withColumn(key, F.lit(1))
-    right = one_row.withColumn(key, F.lit(1))
-    return left.join(F.broadcast(right), key).drop(key)
+    names = one_row.columns
+    packed = one_row.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_v")).scalar()
+    return df.withColumn("_scalars", packed).select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[F.col("_scalars").getField(c).alias(c) for c in names],
+    )
