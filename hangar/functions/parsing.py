@@ -75,7 +75,9 @@ def strict_date(c: Column | str, label: str = "FlightDate") -> Column:
     message names the offending value.
     """
     c = _col(c)
-    return F.when(is_iso_date(c), F.to_date(c, "yyyy-MM-dd")).otherwise(
+    parsed = F.try_to_date(c, "yyyy-MM-dd")
+    valid = c.rlike(ISO_DATE_PATTERN) & parsed.isNotNull()
+    return F.when(valid, parsed).otherwise(
         F.raise_error(
             F.concat(F.lit(f"invalid {label}: "), F.coalesce(c, F.lit("NULL")))
         ).cast("date")

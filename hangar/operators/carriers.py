@@ -7,17 +7,27 @@ aggregated carriers (a few dozen rows), never on flight rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hangar.functions import DEFAULT_RATES, Rates, cost_from_minutes, liability_from_totals
+from hangar.functions import (
+    DEFAULT_RATES,
+    Rates,
+    cost_from_minutes,
+    liability_from_totals,
+    strict_date,
+)
 from hangar.operators.assets import DEFAULT_THRESHOLD, asset_rollup, at_risk, carrier_risk
 from hangar.operators.audit import active_fleet, ghost_aircraft
-from hangar.operators.flights import is_cancelled, is_completed
+from hangar.operators.flights import is_asset_flight, is_cancelled, is_completed
 from hangar.operators.scalars import with_scalars
 
 ON_TIME_GRACE = 15
 CARRIER = "Reporting_Airline"
+# Measures group by carrier unless the caller passes other columns.
+BY_CARRIER = (CARRIER,)
 
 
 def _pos(c: str) -> Column:
@@ -29,59 +39,65 @@ def _mrl(rates: Rates = DEFAULT_RATES) -> Column:
     return liability_from_totals(F.sum("air_minutes"), F.sum("cycles"), rates)
 
 
-def _disrupted() -> Column:
-    return is_cancelled() | F.coalesce(F.col("carrier_delay") > 0, F.lit(False))
+def _disrupted(grace: int = 0) -> Column:
+    return is_cancelled() | F.coalesce(F.col("carrier_delay") > grace, F.lit(False))
 
 
-def on_time_performance(priced: DataFrame, grace: int = ON_TIME_GRACE) -> DataFrame:
+def on_time_performance(
+    priced: DataFrame, by: Sequence[str] = BY_CARRIER, grace: int = ON_TIME_GRACE
+) -> DataFrame:
     """Share of completed flights arriving less than ``grace`` minutes late."""
-    return priced.groupBy(CARRIER).agg(
+    return priced.groupBy(*by).agg(
         F.count_if(is_completed()).alias("completed"),
         F.count_if(is_completed() & (F.col("arr_delay") < grace)).alias("on_time"),
     ).select(
-        CARRIER,
+        *by,
         "completed",
         "on_time",
         F.when(F.col("completed") > 0, F.col("on_time") / F.col("completed")).alias("otp"),
     )
 
 
-def dispatch_reliability(priced: DataFrame) -> DataFrame:
-    """1 minus the share of flights cancelled or with carrier-caused delay."""
-    return priced.groupBy(CARRIER).agg(
+def dispatch_reliability(
+    priced: DataFrame, by: Sequence[str] = BY_CARRIER, grace: int = 0
+) -> DataFrame:
+    """1 minus the share of flights cancelled or with carrier delay above ``grace``."""
+    return priced.groupBy(*by).agg(
         F.count("*").alias("flights"),
-        F.count_if(_disrupted()).alias("disrupted"),
+        F.count_if(_disrupted(grace)).alias("disrupted"),
     ).select(
-        CARRIER,
+        *by,
         "flights",
         "disrupted",
         (1.0 - F.col("disrupted") / F.col("flights")).alias("tdr"),
     )
 
 
-def avg_technical_delay(priced: DataFrame) -> DataFrame:
+def avg_technical_delay(priced: DataFrame, by: Sequence[str] = BY_CARRIER) -> DataFrame:
     """Mean carrier-caused delay over flights that have some."""
     return (
         priced.where(F.col("carrier_delay") > 0)
-        .groupBy(CARRIER)
+        .groupBy(*by)
         .agg(
             F.count("*").alias("events"),
             F.sum("carrier_delay").cast("bigint").alias("minutes"),
         )
-        .select(CARRIER, "events", "minutes", (F.col("minutes") / F.col("events")).alias("avg_minutes"))
+        .select(*by, "events", "minutes", (F.col("minutes") / F.col("events")).alias("avg_minutes"))
     )
 
 
-def controllability_ratio(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
+def controllability_ratio(
+    priced: DataFrame, by: Sequence[str] = BY_CARRIER, rates: Rates = DEFAULT_RATES
+) -> DataFrame:
     """Controllable (carrier) delay cost against external and late-aircraft cost."""
-    agg = priced.groupBy(CARRIER).agg(
+    agg = priced.groupBy(*by).agg(
         F.sum(_pos("carrier_delay")).alias("_c"),
         F.sum(_pos("weather_delay") + _pos("nas_delay") + _pos("security_delay")).alias("_e"),
         F.sum(_pos("late_aircraft_delay")).alias("_l"),
     )
     total = F.col("_c") + F.col("_e") + F.col("_l")
     return agg.select(
-        CARRIER,
+        *by,
         cost_from_minutes(F.col("_c"), rates).alias("controllable_cost"),
         cost_from_minutes(F.col("_e"), rates).alias("external_cost"),
         cost_from_minutes(F.col("_l"), rates).alias("late_aircraft_cost"),
@@ -89,14 +105,16 @@ def controllability_ratio(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> Da
     )
 
 
-def carrier_delay_cost(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
-    """Carriers ranked by arrival-delay cost, with their share of the total."""
-    agg = priced.groupBy(CARRIER).agg(F.sum("delay_minutes").alias("_m"))
+def carrier_delay_cost(
+    priced: DataFrame, by: Sequence[str] = BY_CARRIER, rates: Rates = DEFAULT_RATES
+) -> DataFrame:
+    """Groups (carriers by default) ranked by arrival-delay cost, with their share."""
+    agg = priced.groupBy(*by).agg(F.sum("delay_minutes").alias("_m"))
     total = agg.agg(F.sum("_m").alias("_t"))
     # Ranking runs over the aggregated carriers only.
     w = Window.orderBy(F.col("_m").desc())
     return with_scalars(agg, total).select(
-        CARRIER,
+        *by,
         cost_from_minutes(F.col("_m"), rates).alias("delay_cost"),
         F.when(F.col("_t") != 0, F.col("_m") / F.col("_t")).alias("share"),
         F.rank().over(w).cast("int").alias("cost_rank"),
@@ -118,13 +136,16 @@ def airport_states(priced: DataFrame) -> DataFrame:
     )
 
 
-def liability_by_state(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
-    """MRL, flights and shares by the state of each flight's origin airport.
+def liability_by_state(
+    priced: DataFrame, role: str = "origin", rates: Rates = DEFAULT_RATES
+) -> DataFrame:
+    """MRL, flights and shares by the state of each flight's origin (or destination).
 
-    Flights are rolled up per origin code first; only those per-code rows
+    Flights are rolled up per airport code first; only those per-code rows
     meet the code-to-state map.
     """
-    per_origin = priced.groupBy("Origin").agg(
+    endpoint = {"origin": "Origin", "destination": "Dest", "dest": "Dest"}[role]
+    per_origin = priced.groupBy(F.col(endpoint).alias("Origin")).agg(
         F.count("*").alias("_f"),
         F.sum("air_minutes").alias("_min"),
         F.sum("cycles").alias("_cyc"),
@@ -151,15 +172,17 @@ def liability_by_state(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> DataF
     )
 
 
-def phantom_liability(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
+def phantom_liability(
+    priced: DataFrame, by: Sequence[str] = BY_CARRIER, rates: Rates = DEFAULT_RATES
+) -> DataFrame:
     """Cycle charges a uniform formula would accrue on cancelled flights,
     and separately on uncancelled flights without air time."""
     no_air = ~is_cancelled() & F.col("air_time").isNull()
-    return priced.groupBy(CARRIER).agg(
+    return priced.groupBy(*by).agg(
         F.count_if(is_cancelled()).alias("cancelled_flights"),
         F.count_if(no_air).alias("no_airtime_flights"),
     ).select(
-        CARRIER,
+        *by,
         "cancelled_flights",
         (F.col("cancelled_flights") * F.lit(rates.per_cycle)).alias("phantom_liability"),
         "no_airtime_flights",
@@ -288,9 +311,6 @@ def silver_run_report(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFr
 
 def approx_monthly_fleet_size(priced: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct aircraft per carrier and month (HyperLogLog++)."""
-    from hangar.operators.flights import is_asset_flight
-    from hangar.functions import strict_date
-
     return (
         priced.where(is_asset_flight())
         .groupBy(CARRIER, F.trunc(strict_date("FlightDate"), "month").alias("month"))
