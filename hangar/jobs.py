@@ -125,6 +125,10 @@ def controllability_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return C.controllability_ratio(priced(spark, folder))
 
 
+def delay_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    return C.delay_decomposition(priced(spark, folder), by=("Reporting_Airline",))
+
+
 def carrier_delay_cost(spark: SparkSession, folder: str) -> DataFrame:
     return C.carrier_delay_cost(priced(spark, folder))
 

@@ -121,6 +121,48 @@ def carrier_delay_cost(
     )
 
 
+# Delay causes as the delay fact labels them, with the priced column behind each.
+CAUSE_LABELS = (
+    ("Carrier Delay", "carrier_delay"),
+    ("Weather Delay", "weather_delay"),
+    ("NAS Delay", "nas_delay"),
+    ("Security Delay", "security_delay"),
+    ("Late Aircraft Delay", "late_aircraft_delay"),
+)
+
+
+def delay_decomposition(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Events, minutes and share of minutes per delay cause (optionally per group).
+
+    Only positive cause minutes count, as in the delay fact. Flight rows are
+    unpivoted to (cause, minutes) and aggregated with partial aggregation;
+    shares are taken over the aggregated causes of each group.
+    """
+    causes = priced.select(
+        *by,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(label).alias("delay_type"), F.col(c).alias("_minutes"))
+                    for label, c in CAUSE_LABELS
+                ]
+            )
+        ),
+    ).where(F.col("_minutes") > 0)
+    agg = causes.groupBy(*by, "delay_type").agg(
+        F.count("*").alias("events"), F.sum("_minutes").cast("bigint").alias("minutes")
+    )
+    group = Window.partitionBy(*by) if by else Window.partitionBy()
+    total = F.sum("minutes").over(group)
+    return agg.select(
+        *by,
+        "delay_type",
+        "events",
+        "minutes",
+        F.when(total != 0, F.col("minutes") / total).alias("minute_share"),
+    )
+
+
 def airport_states(priced: DataFrame) -> DataFrame:
     """Each airport code's state: the least non-NULL state seen with it in either role."""
     pairs = priced.select(

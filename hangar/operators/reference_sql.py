@@ -550,6 +550,18 @@ LEFT JOIN ap d ON s.Dest = d.AirportCode
 LEFT JOIN ac ON {_key('s.Tail_Number')} = ac.n_number
 LEFT JOIN gh ON {_key('s.Tail_Number')} = gh.k"""
 
+DELAY_DECOMPOSITION = f"""WITH {PRICED},
+u AS (SELECT Reporting_Airline, 'Carrier Delay' AS delay_type, cd AS m FROM p
+  UNION ALL SELECT Reporting_Airline, 'Weather Delay', wd FROM p
+  UNION ALL SELECT Reporting_Airline, 'NAS Delay', nd FROM p
+  UNION ALL SELECT Reporting_Airline, 'Security Delay', sd FROM p
+  UNION ALL SELECT Reporting_Airline, 'Late Aircraft Delay', ld FROM p),
+a AS (SELECT Reporting_Airline, delay_type, count(*)::BIGINT AS events, sum(m)::BIGINT AS minutes
+      FROM u WHERE m > 0 GROUP BY ALL)
+SELECT Reporting_Airline, delay_type, events, minutes,
+  minutes::DOUBLE / sum(minutes) OVER (PARTITION BY Reporting_Airline) AS minute_share
+FROM a"""
+
 # Query name -> reference SQL, for every measure that has an exact answer.
 REFERENCE_SQL = {
     "asset_rollup": ASSET_ROLLUP,
@@ -576,6 +588,7 @@ REFERENCE_SQL = {
     "avg_technical_delay": AVG_TECHNICAL_DELAY,
     "controllability_ratio": CONTROLLABILITY_RATIO,
     "carrier_delay_cost": CARRIER_DELAY_COST,
+    "delay_decomposition": DELAY_DECOMPOSITION,
     "liability_by_state": LIABILITY_BY_STATE,
     "phantom_liability": PHANTOM_LIABILITY,
     "carrier_scorecard": CARRIER_SCORECARD,

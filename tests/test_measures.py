@@ -116,3 +116,24 @@ def test_cost_concentration_shares(spark):
     assert sum(r.in_top for r in rows) == -(-len(rows) // 5)
     costs = [r.delay_cost for r in rows]
     assert costs == sorted(costs, reverse=True)
+
+
+def test_delay_decomposition_shares(spark):
+    p = price_flights(flights_df(spark))
+    rows = {r.delay_type: r for r in C.delay_decomposition(p).collect()}
+    # Positive causes: carrier 30 and 1, NAS 15 and 3, weather 2, security 4, late aircraft 5.
+    assert (rows["Carrier Delay"].events, rows["Carrier Delay"].minutes) == (2, 31)
+    assert rows["NAS Delay"].minutes == 18
+    assert abs(sum(r.minute_share for r in rows.values()) - 1.0) < 1e-12
+
+
+def test_delay_rows_point_to_their_flights(spark):
+    from hangar.operators import star as S
+
+    silver = S.silver_flights(flights_df(spark))
+    delays = S.delay_fact(silver)
+    joined = delays.join(silver, "Flight_ID")
+    for r in joined.collect():
+        column = r["Delay Type"].replace(" Delay", "Delay").replace(" ", "")
+        assert r[column] == r.Minutes
+    assert delays.count() == 7
