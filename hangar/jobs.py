@@ -269,11 +269,8 @@ def airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def star_view(spark: SparkSession, folder: str) -> DataFrame:
     raw = flights(spark, folder)
     silver = S.silver_flights(raw)
-    p = price_flights(raw)
-    active = R.active_fleet(p)
-    aircraft = R.aircraft_dimension(
-        R.enrich_registry(master(spark, folder), models(spark, folder)), active
-    )
+    active = R.active_fleet(price_flights(raw))
+    aircraft = R.keyed_registry(R.enrich_registry(master(spark, folder), models(spark, folder)))
     ghosts = R.ghost_aircraft(active, registered_keys(spark, folder))
     return S.star_view(
         S.flight_fact(silver),

@@ -66,8 +66,8 @@ def reconciliation_counts(active: DataFrame, registered: DataFrame) -> DataFrame
     )
 
 
-def _checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when its counted size is within ``max_rows``."""
+def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when its counted size is within ``max_rows``, else leave it to a shuffle join."""
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
@@ -91,13 +91,21 @@ def enrich_registry(master: DataFrame, models: DataFrame) -> DataFrame:
     m = models.toDF(*model_names)
     code = "code" if "code" in m.columns else "code_model"
     m = m.withColumn("_code", strip_edge_space(F.col(code)))
-    m = _checked_broadcast(m, MODEL_BROADCAST_ROWS)
+    m = checked_broadcast(m, MODEL_BROADCAST_ROWS)
     reg = master.withColumn("_mcode", strip_edge_space(F.col("mfr_mdl_code")))
     return reg.join(m, F.col("_mcode") == F.col("_code"), "left").select(
         *master.columns, *model_names
     )
 
 
+def keyed_registry(enriched: DataFrame) -> DataFrame:
+    """Every enriched registry line keyed by its registration key (the dimension's columns)."""
+    keyed = enriched.withColumn("_key", registry_key("n_number")).where(F.col("_key").isNotNull())
+    return select_available(
+        keyed.drop("n_number").withColumnRenamed("_key", "n_number"), AIRCRAFT_DIM_COLUMNS
+    )
+
+
 def aircraft_dimension(enriched: DataFrame, active: DataFrame) -> DataFrame:
     """Enriched registry lines of flown aircraft, keyed by the registry key.
 
