@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hangar.functions import DEFAULT_RATES, Rates, cost_from_minutes, liability_from_totals
 from hangar.operators.flights import is_asset_flight
-from hangar.operators.ordering import exact_quantiles, kth_smallest, ordered_scan
+from hangar.operators.ordering import exact_quantiles, kth_smallest, materialize, ordered_scan
 from hangar.operators.scalars import with_scalars
 
 DEFAULT_THRESHOLD = 900000.0
@@ -83,6 +83,8 @@ def critical_assets(
     An omitted limit is the exact ``quantile`` of that measure over all
     assets, computed without gathering the assets in one task.
     """
+    if mrl_limit is None or delay_limit is None:
+        assets = materialize(assets.select("tail_key", "mrl", "delay_minutes"))
     limits = []
     if mrl_limit is None:
         limits.append(exact_quantiles(assets, "mrl", {"mrl_limit": quantile}))
@@ -170,7 +172,7 @@ def maintenance_priority(
     assets: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int | None = None
 ) -> DataFrame:
     """At-risk assets ranked by MRL (highest first, ties by tail key)."""
-    risky = assets.where(at_risk(F.col("mrl"), threshold)).select("tail_key", "mrl")
+    risky = materialize(assets.where(at_risk(F.col("mrl"), threshold)).select("tail_key", "mrl"))
     ranked = ordered_scan(
         risky, [F.col("mrl").desc(), F.col("tail_key").asc()], position="priority"
     )
@@ -219,7 +221,7 @@ def health_target_threshold(
     Health at t is the share of registered assets with MRL <= t; the answer
     is the k-th smallest MRL for the least k with k/n >= target.
     """
-    reg = registered_assets(assets, registered_keys).select("mrl")
+    reg = materialize(registered_assets(assets, registered_keys).select("mrl"))
     n = F.col("_n")
     k = F.ceil(n.cast("double") * F.lit(float(target))).cast("bigint")
     # Guard against k/n falling just short of the target in floating point.
@@ -247,7 +249,7 @@ def cost_concentration(
     assets: DataFrame, measure: str = "delay_cost", top: float = 0.2
 ) -> DataFrame:
     """Pareto curve of ``measure`` across assets, flagging the top share of the fleet."""
-    base = assets.select("tail_key", F.col(measure).alias("_m"))
+    base = materialize(assets.select("tail_key", F.col(measure).alias("_m")))
     scanned = ordered_scan(
         base,
         [F.col("_m").desc(), F.col("tail_key").asc()],

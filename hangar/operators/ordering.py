@@ -37,6 +37,16 @@ _POS = "_scan_local_position"
 _INTEGRAL = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint folder and read it from there.
+
+    For small derived tables (per-aircraft rollups) that several passes read:
+    the flights behind them are then scanned once instead of once per pass.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ordered_scan(
     df: DataFrame,
     order_by: Sequence[Column],

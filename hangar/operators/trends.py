@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hangar.functions import DEFAULT_RATES, Rates, cost_from_minutes, liability_from_totals, strict_date
 from hangar.operators.flights import is_asset_flight
+from hangar.operators.ordering import materialize
 from hangar.operators.scalars import with_scalars
 
 DEFAULT_RESERVE = 1.5e9
@@ -107,19 +108,23 @@ def asset_monthly_trend(
 ) -> DataFrame:
     """Per asset and month of the year: MRL, delay, and running MRL; idle months are 0.
 
-    Without ``year``, the year of the earliest flight date is used. Each
+    Without ``year``, the year of the earliest asset flight date is used. Each
     asset's twelve months are generated per asset row (no join against a
     calendar), then matched to its monthly totals on (asset, month).
     """
     dated = _dated(priced).where(is_asset_flight())
-    monthly = dated.groupBy("tail_key", F.trunc("_date", "month").alias("month")).agg(
-        F.sum("air_minutes").alias("_m"),
-        F.sum("cycles").alias("_c"),
-        F.sum("delay_minutes").cast("bigint").alias("_d"),
+    # At most twelve rows per aircraft, read by three passes below.
+    monthly = materialize(
+        dated.groupBy("tail_key", F.trunc("_date", "month").alias("month")).agg(
+            F.sum("air_minutes").alias("_m"),
+            F.sum("cycles").alias("_c"),
+            F.sum("delay_minutes").cast("bigint").alias("_d"),
+        )
     )
     assets = monthly.select("tail_key").distinct()
     if year is None:
-        year_row = dated.agg(F.year(F.min("_date")).alias("_year"))
+        # Read from the monthly totals, which the plan computes anyway.
+        year_row = monthly.agg(F.year(F.min("month")).alias("_year"))
     else:
         year_row = dated.sparkSession.range(1).select(F.lit(int(year)).alias("_year"))
     grid = with_scalars(assets, year_row).select(
