@@ -108,22 +108,27 @@ def critical_assets(
     ).select("tail_key", "mrl", "delay_minutes", "mrl_limit", "delay_limit")
 
 
-def approx_critical_assets(
-    assets: DataFrame, quantile: float = 0.99, accuracy: int = 10000
-) -> DataFrame:
-    """The kill zone with sketch-based limits, one pass for very large fleets.
+def approx_limits(assets: DataFrame, quantile: float = 0.99, accuracy: int = 10000) -> DataFrame:
+    """One row: sketch-based ``quantile`` of asset MRL and of delay minutes.
 
     ``percentile_approx`` with ``accuracy`` A keeps the rank error within
     1/A of the asset count, far inside half a percentile.
     """
-    limits = assets.agg(
+    return assets.agg(
         F.percentile_approx("mrl", quantile, accuracy).cast("double").alias("mrl_limit"),
         F.percentile_approx("delay_minutes", quantile, accuracy)
         .cast("double")
         .alias("delay_limit"),
     )
+
+
+def approx_critical_assets(
+    assets: DataFrame, quantile: float = 0.99, accuracy: int = 10000
+) -> DataFrame:
+    """The kill zone with sketch-based limits (:func:`approx_limits`), for very large fleets."""
+    assets = materialize(assets.select("tail_key", "mrl", "delay_minutes"))
     return (
-        with_scalars(assets.select("tail_key", "mrl", "delay_minutes"), limits)
+        with_scalars(assets, approx_limits(assets, quantile, accuracy))
         .where(
             (F.col("mrl") > F.col("mrl_limit"))
             & (F.col("delay_minutes") > F.col("delay_limit"))
@@ -149,9 +154,15 @@ def threshold_sweep(
     bands = assets.groupBy(band.alias("band")).agg(
         F.count("*").alias("n"), F.sum("mrl").alias("s")
     )
-    spark = assets.sparkSession
-    grid = spark.createDataFrame(
-        [(i + 1, t) for i, t in enumerate(ts)], "idx int, threshold double"
+    grid = assets.sparkSession.range(1).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i + 1).alias("idx"), F.lit(t).alias("threshold"))
+                    for i, t in enumerate(ts)
+                ]
+            )
+        )
     )
     # Both sides have at most len(thresholds) + 1 rows.
     joined = grid.join(F.broadcast(bands), F.col("band") >= F.col("idx"), "left")
