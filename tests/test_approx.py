@@ -10,7 +10,7 @@ import pandas as pd
 
 from compare import duckdb_result
 from hangar import jobs
-from hangar.operators.reference_sql import ASSET_ROLLUP, PRICED
+from hangar.operators.reference_sql import PRICED
 
 
 def test_monthly_fleet_size_within_five_percent(spark, data_dir):
@@ -54,8 +54,10 @@ def test_approx_kill_zone_limits_between_neighbouring_quantiles(spark, data_dir)
     from hangar.operators.assets import approx_limits
 
     folder = os.path.join(data_dir, "sf0.01")
-    limits = approx_limits(jobs.assets(spark, folder)).first()
-    assets = duckdb_result(folder, ASSET_ROLLUP)
+    assets_df = jobs.assets(spark, folder)
+    limits = approx_limits(assets_df).first()
+    # The rollup itself is checked against reference SQL elsewhere.
+    assets = assets_df.toPandas()
     for measure, limit in (("mrl", limits.mrl_limit), ("delay_minutes", limits.delay_limit)):
         values = np.sort(assets[measure].to_numpy(dtype=float))
         low, _ = _nearest_rank(values, 0.985)
