@@ -8,6 +8,8 @@ The checkpoint folder must be shared storage named by the cluster in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. Adaptive execution coalesces small shuffle
@@ -22,11 +24,25 @@ RECOMMENDED_CONF = {
 }
 
 
+_fallback: Callable[[], str] | None = None
+
+
+def use_checkpoint_fallback(provider: Callable[[], str] | None) -> None:
+    """Register who supplies a checkpoint folder when a session names none.
+
+    Meant for local runs and tests; on a cluster ``spark.checkpoint.dir``
+    names shared storage and the provider is never called.
+    """
+    global _fallback
+    _fallback = provider
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
     Uses the folder already set on the context, else ``spark.checkpoint.dir``
-    from the configuration. Raises when neither names one.
+    from the configuration, else the registered fallback provider. Raises
+    when none names one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and _fallback is not None:
+        configured = _fallback()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at shared storage "
