@@ -278,19 +278,60 @@ def _fleet_counts(priced: DataFrame, registered: DataFrame) -> DataFrame:
 
 
 def fleet_summary(
-    priced: DataFrame, registered: DataFrame, rates: Rates = DEFAULT_RATES
+    priced: DataFrame,
+    registered: DataFrame,
+    rates: Rates = DEFAULT_RATES,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Headline totals: MRL, delay cost, registered aircraft, carriers, airports."""
-    totals = priced.agg(
+    """Headline totals: MRL, delay cost, registered aircraft, carriers, airports.
+
+    With ``by`` (for example carrier or month columns) there is one row per
+    group; each distinct count is taken within the group.
+    """
+    if not by:
+        totals = priced.agg(
+            _mrl(rates).alias("Total_MRL"),
+            cost_from_minutes(F.sum("delay_minutes"), rates).alias("Total_Delay_Cost"),
+        )
+        return with_scalars(totals, _fleet_counts(priced, registered)).select(
+            "Total_MRL",
+            "Total_Delay_Cost",
+            F.col("registered_aircraft").alias("Registered_Aircraft"),
+            F.col("carriers").alias("Carriers"),
+            F.col("airports").alias("Airports"),
+        )
+    totals = priced.groupBy(*by).agg(
         _mrl(rates).alias("Total_MRL"),
         cost_from_minutes(F.sum("delay_minutes"), rates).alias("Total_Delay_Cost"),
+        F.count_distinct(CARRIER).alias("Carriers"),
     )
-    return with_scalars(totals, _fleet_counts(priced, registered)).select(
+    reg = (
+        priced.where(F.col("tail_key").isNotNull())
+        .select(*by, "tail_key")
+        .distinct()
+        .join(registered, "tail_key", "left_semi")
+        .groupBy(*by)
+        .agg(F.count("*").alias("Registered_Aircraft"))
+    )
+    airports = (
+        priced.select(*by, F.explode(F.array("Origin", "Dest")).alias("_code"))
+        .where(F.col("_code").isNotNull())
+        .distinct()
+        .groupBy(*by)
+        .agg(F.count("*").alias("Airports"))
+    )
+    out = totals
+    for part, name in ((reg, "Registered_Aircraft"), (airports, "Airports")):
+        renamed = part.select(*[F.col(c).alias(f"_k_{c}") for c in by], name)
+        cond = [out[c].eqNullSafe(renamed[f"_k_{c}"]) for c in by]
+        out = out.join(renamed, cond, "left").drop(*[f"_k_{c}" for c in by])
+    return out.select(
+        *by,
         "Total_MRL",
         "Total_Delay_Cost",
-        F.col("registered_aircraft").alias("Registered_Aircraft"),
-        F.col("carriers").alias("Carriers"),
-        F.col("airports").alias("Airports"),
+        F.coalesce(F.col("Registered_Aircraft"), F.lit(0)).alias("Registered_Aircraft"),
+        "Carriers",
+        F.coalesce(F.col("Airports"), F.lit(0)).alias("Airports"),
     )
 
 

@@ -137,3 +137,18 @@ def test_delay_rows_point_to_their_flights(spark):
         column = r["Delay Type"].replace(" Delay", "Delay").replace(" ", "")
         assert r[column] == r.Minutes
     assert delays.count() == 7
+
+
+def test_fleet_summary_by_group_adds_up(spark, data_dir):
+    import os
+
+    from hangar import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    p = jobs.priced(spark, folder)
+    reg = jobs.registered_keys(spark, folder)
+    whole = C.fleet_summary(p, reg).first()
+    per = C.fleet_summary(p, reg, by=("Reporting_Airline",)).collect()
+    assert abs(sum(r.Total_MRL for r in per) - whole.Total_MRL) < 1e-6
+    assert all(r.Carriers == (0 if r.Reporting_Airline is None else 1) for r in per)
+    assert max(r.Registered_Aircraft for r in per) <= whole.Registered_Aircraft
