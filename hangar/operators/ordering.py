@@ -110,55 +110,32 @@ def exact_quantiles(
     """
     values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     scanned = ordered_scan(values, [F.col("_v").asc()], position="_p")
-    n = scanned.agg(F.count("*").alias("_n"))
-    targets = []
-    for name, q in quantiles.items():
-        h = (F.col("_n") - 1).cast("double") * F.lit(float(q))
-        targets.append((name, h))
-    wanted = n.select(
-        "_n",
-        *[h.alias(f"_h_{name}") for name, h in targets],
-    )
-    picked = with_scalars(scanned, wanted)
-    aggs = []
-    for name, _ in targets:
-        h = F.col(f"_h_{name}")
-        lo_pos = F.floor(h) + 1
-        hi_pos = F.ceil(h) + 1
-        aggs += [
-            F.max(F.when(F.col("_p") == lo_pos, F.col("_v"))).alias(f"_lo_{name}"),
-            F.max(F.when(F.col("_p") == hi_pos, F.col("_v"))).alias(f"_hi_{name}"),
-            F.first(h).alias(f"_h_{name}"),
-        ]
-    relevant = None
-    for name, _ in targets:
-        h = F.col(f"_h_{name}")
-        cond = (F.col("_p") == F.floor(h) + 1) | (F.col("_p") == F.ceil(h) + 1)
-        relevant = cond if relevant is None else relevant | cond
-    bounds = picked.where(relevant).agg(*aggs)
-    result = bounds.select(
+    positions = scanned.agg(F.count("*").alias("_n")).select(
         *[
-            (
-                F.col(f"_lo_{name}").cast("double")
-                + (F.col(f"_h_{name}") - F.floor(F.col(f"_h_{name}")))
-                * (F.col(f"_hi_{name}").cast("double") - F.col(f"_lo_{name}").cast("double"))
-            ).alias(name)
-            for name, _ in targets
+            ((F.col("_n") - 1).cast("double") * F.lit(float(q))).alias(f"_h_{name}")
+            for name, q in quantiles.items()
         ]
     )
-    return result
+    ranked = with_scalars(scanned, positions)
+    picks = []
+    for name in quantiles:
+        h = F.col(f"_h_{name}")
+        lo = F.max(F.when(F.col("_p") == F.floor(h) + 1, F.col("_v"))).cast("double")
+        hi = F.max(F.when(F.col("_p") == F.ceil(h) + 1, F.col("_v"))).cast("double")
+        picks.append((lo + F.first(h - F.floor(h)) * (hi - lo)).alias(name))
+    return ranked.agg(*picks)
 
 
 def kth_smallest(df: DataFrame, value: str, rank: Column) -> DataFrame:
-    """One row with the value at 1-based ``rank`` of ``value`` ascending.
+    """One row: ``_n`` (non-NULL values), ``_k`` (``rank``, 1-based) and ``value``.
 
-    ``rank`` is an expression over ``_n``, the number of non-NULL values.
+    ``rank`` is an expression over ``_n``; ``value`` is NULL when no value
+    holds that rank.
     """
     values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     scanned = ordered_scan(values, [F.col("_v").asc()], position="_p")
-    n = scanned.agg(F.count("*").alias("_n"))
-    wanted = n.select("_n", rank.alias("_k"))
-    picked = with_scalars(scanned, wanted).where(F.col("_p") == F.col("_k"))
-    return wanted.join(
-        picked.select("_k", F.col("_v").alias("value")), "_k", "left"
-    ).select("_n", "_k", "value")
+    wanted = scanned.agg(F.count("*").alias("_n")).select("_n", rank.alias("_k"))
+    picked = with_scalars(scanned, wanted).agg(
+        F.max(F.when(F.col("_p") == F.col("_k"), F.col("_v"))).alias("value")
+    )
+    return with_scalars(wanted, picked)
