@@ -235,8 +235,11 @@ def health_target_threshold(
     reg = materialize(registered_assets(assets, registered_keys).select("mrl"))
     n = F.col("_n")
     k = F.ceil(n.cast("double") * F.lit(float(target))).cast("bigint")
-    # Guard against k/n falling just short of the target in floating point.
-    k = F.when((k.cast("double") / n) < F.lit(float(target)), k + 1).otherwise(k)
+    # n*target is rounded in floating point: step k so that it is the least
+    # integer with k/n >= target as the division itself evaluates.
+    t = F.lit(float(target))
+    k = F.when((k - 1).cast("double") / n >= t, k - 1).otherwise(k)
+    k = F.when(k.cast("double") / n < t, k + 1).otherwise(k)
     k = F.greatest(k, F.lit(1))
     picked = kth_smallest(reg, "mrl", k)
     threshold_row = picked.select(

@@ -152,3 +152,13 @@ def test_fleet_summary_by_group_adds_up(spark, data_dir):
     assert abs(sum(r.Total_MRL for r in per) - whole.Total_MRL) < 1e-6
     assert all(r.Carriers == (0 if r.Reporting_Airline is None else 1) for r in per)
     assert max(r.Registered_Aircraft for r in per) <= whole.Registered_Aircraft
+
+
+def test_health_target_uses_least_rank(spark):
+    # 500 registered aircraft with MRL 1..500: 331/500 equals the target exactly.
+    assets = spark.createDataFrame(
+        [(f"N{i}", float(i)) for i in range(1, 501)], "tail_key string, mrl double"
+    )
+    reg = assets.select("tail_key")
+    row = A.health_target_threshold(assets, reg).first()
+    assert row.threshold == 331.0 and row.registered_assets == 500
