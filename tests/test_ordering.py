@@ -63,3 +63,21 @@ def test_flight_ids_dense_and_stable(spark):
             by_line[(tuple(r[c] for c in RAW_COLUMNS), r.Flight_ID)] += 1
         results.append(by_line)
     assert results[0] == results[1]
+
+
+def test_copies_of_one_line_spread_over_range_partitions(spark):
+    # One line repeated as a third of the input, plus distinct lines.
+    hot = [("2031-01-01", "N1", "same")] * 3000
+    rest = [("2031-01-01", f"N{i}", "other") for i in range(6000)]
+    df = spark.createDataFrame(hot + rest, "FlightDate string, Tail_Number string, note string")
+    ids = assign_flight_ids(df.repartition(4))
+    sizes = [
+        r["count"]
+        for r in ids.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    ]
+    assert sum(sizes) == 9000
+    assert max(sizes) <= 0.5 * 9000
+    hot_ids = sorted(
+        r.Flight_ID for r in ids.where(F.col("note") == "same").select("Flight_ID").collect()
+    )
+    assert hot_ids == list(range(hot_ids[0], hot_ids[0] + 3000))
