@@ -21,7 +21,7 @@ from hangar.functions import (
 )
 from hangar.operators.assets import DEFAULT_THRESHOLD, asset_rollup, at_risk, carrier_risk
 from hangar.operators.audit import active_fleet, ghost_aircraft
-from hangar.operators.flights import is_asset_flight, is_cancelled, is_completed
+from hangar.operators.flights import CAUSE_COLUMNS, is_asset_flight, is_cancelled, is_completed
 from hangar.operators.scalars import with_scalars
 
 ON_TIME_GRACE = 15
@@ -87,21 +87,34 @@ def avg_technical_delay(priced: DataFrame, by: Sequence[str] = BY_CARRIER) -> Da
 
 
 def controllability_ratio(
-    priced: DataFrame, by: Sequence[str] = BY_CARRIER, rates: Rates = DEFAULT_RATES
+    priced: DataFrame,
+    by: Sequence[str] = BY_CARRIER,
+    rates: Rates = DEFAULT_RATES,
+    controllable: Sequence[str] = ("carrier_delay",),
+    late_aircraft: Sequence[str] = ("late_aircraft_delay",),
 ) -> DataFrame:
-    """Controllable (carrier) delay cost against external and late-aircraft cost."""
+    """Controllable delay cost against external and late-aircraft cost.
+
+    ``controllable`` and ``late_aircraft`` name cause columns of the priced
+    view; every other cause counts as external. Only positive minutes count.
+    """
+    external = [c for c in CAUSE_COLUMNS if c not in controllable and c not in late_aircraft]
+
+    def total(cols: Sequence[str]) -> Column:
+        return sum((_pos(c) for c in cols[1:]), _pos(cols[0])) if cols else F.lit(0)
+
     agg = priced.groupBy(*by).agg(
-        F.sum(_pos("carrier_delay")).alias("_c"),
-        F.sum(_pos("weather_delay") + _pos("nas_delay") + _pos("security_delay")).alias("_e"),
-        F.sum(_pos("late_aircraft_delay")).alias("_l"),
+        F.sum(total(list(controllable))).alias("_c"),
+        F.sum(total(external)).alias("_e"),
+        F.sum(total(list(late_aircraft))).alias("_l"),
     )
-    total = F.col("_c") + F.col("_e") + F.col("_l")
+    everything = F.col("_c") + F.col("_e") + F.col("_l")
     return agg.select(
         *by,
         cost_from_minutes(F.col("_c"), rates).alias("controllable_cost"),
         cost_from_minutes(F.col("_e"), rates).alias("external_cost"),
         cost_from_minutes(F.col("_l"), rates).alias("late_aircraft_cost"),
-        F.when(total != 0, F.col("_c") / total).alias("ratio"),
+        F.when(everything != 0, F.col("_c") / everything).alias("ratio"),
     )
 
 

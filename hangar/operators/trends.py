@@ -37,25 +37,33 @@ def daily_liability(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFram
 
 
 def cumulative_liability(
-    priced: DataFrame, reserve: float = DEFAULT_RESERVE, rates: Rates = DEFAULT_RATES
+    priced: DataFrame,
+    reserve: float = DEFAULT_RESERVE,
+    rates: Rates = DEFAULT_RATES,
+    grain: str = "month",
 ) -> DataFrame:
-    """Monthly MRL, its running total, headroom against the reserve and a breach flag."""
+    """Period MRL, its running total, headroom against the reserve and a breach flag.
+
+    ``grain`` is ``day``, ``week``, ``month``, ``quarter`` or ``year``; the
+    period column is named after it (``month`` by default).
+    """
+    period = F.col("_date") if grain == "day" else F.trunc("_date", grain)
     monthly = (
         _dated(priced)
-        .groupBy(F.trunc("_date", "month").alias("month"))
+        .groupBy(period.alias(grain))
         .agg(F.sum("air_minutes").alias("_m"), F.sum("cycles").alias("_c"))
     )
-    # Running totals over at most one row per month.
-    w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    # Running totals over at most one row per period.
+    w = Window.orderBy(grain).rowsBetween(Window.unboundedPreceding, 0)
     run = monthly.select(
-        "month",
+        grain,
         liability_from_totals(F.col("_m"), F.col("_c"), rates).alias("period_mrl"),
         liability_from_totals(F.sum("_m").over(w), F.sum("_c").over(w), rates).alias(
             "cumulative_mrl"
         ),
     )
     return run.select(
-        "month",
+        grain,
         "period_mrl",
         "cumulative_mrl",
         (F.lit(float(reserve)) - F.col("cumulative_mrl")).alias("headroom"),

@@ -162,3 +162,14 @@ def test_health_target_uses_least_rank(spark):
     reg = assets.select("tail_key")
     row = A.health_target_threshold(assets, reg).first()
     assert row.threshold == 331.0 and row.registered_assets == 500
+
+
+def test_controllable_causes_and_grain_are_parameters(spark):
+    from hangar.operators import trends as TR
+
+    p = price_flights(flights_df(spark))
+    both = C.controllability_ratio(p, controllable=("carrier_delay", "nas_delay")).first()
+    assert both.controllable_cost == 75.0 * (31 + 18)
+    days = TR.cumulative_liability(p, grain="day").collect()
+    months = TR.cumulative_liability(p).collect()
+    assert abs(days[-1].cumulative_mrl - months[-1].cumulative_mrl) < 1e-9
