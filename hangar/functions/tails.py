@@ -35,10 +35,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def standardize_tail(c: Column | str) -> Column:
-    """The flight fact's tail: never NULL, spaces trimmed, case kept."""
+def standardize_tail(c: Column | str, fold_case: bool = False) -> Column:
+    """The flight fact's tail: never NULL, spaces trimmed, case kept.
+
+    Keeping case reproduces the published data, where ``n12`` becomes
+    ``Nn12`` and later the false ghost ``NN12``; ``fold_case=True``
+    upper-cases first, so ``n12`` becomes ``N12``.
+    """
     c = _col(c)
-    t = F.trim(c)
+    t = F.upper(F.trim(c)) if fold_case else F.trim(c)
     return F.when(c.isNull() | (t == ""), F.lit(UNKNOWN_TAIL)).otherwise(_with_n(t))
 
 

@@ -314,11 +314,22 @@ def carrier_risk(
     )
 
 
-def asset_profile(assets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per asset: MRL, remaining budget, variance from the fleet mean, status."""
+def asset_profile(
+    assets: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    tails: Sequence[str] | None = None,
+) -> DataFrame:
+    """Per asset: MRL, remaining budget, variance from the fleet mean, status.
+
+    The fleet mean is taken over all assets before an optional drill-through
+    to ``tails`` (registration keys).
+    """
     mean = assets.agg(F.avg("mrl").alias("_mean"))
     risk = at_risk(F.col("mrl"), threshold)
-    return with_scalars(assets.select("tail_key", "mrl"), mean).select(
+    chosen = assets.select("tail_key", "mrl")
+    if tails is not None:
+        chosen = chosen.where(F.col("tail_key").isin(list(tails)))
+    return with_scalars(chosen, mean).select(
         "tail_key",
         "mrl",
         (F.lit(float(threshold)) - F.col("mrl")).alias("remaining_budget"),
@@ -365,6 +376,23 @@ def asset_delay_breakdown(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> Da
     )
 
 
+def group_burn_rate(
+    priced: DataFrame, by: Sequence[str] = ("Reporting_Airline",), rates: Rates = DEFAULT_RATES
+) -> DataFrame:
+    """MRL per accruing air hour for any grouping of flights (carrier, month, model)."""
+    agg = priced.groupBy(*by).agg(
+        F.sum("air_minutes").alias("_m"), F.sum("cycles").alias("_c")
+    )
+    hours = F.col("_m").cast("double") / 60.0
+    mrl = liability_from_totals(F.col("_m"), F.col("_c"), rates)
+    return agg.select(
+        *by,
+        mrl.alias("mrl"),
+        hours.alias("air_hours"),
+        F.when(hours != 0, mrl / hours).alias("burn_rate"),
+    )
+
+
 def burn_rate(assets: DataFrame) -> DataFrame:
     """MRL per accruing air hour of each asset; NULL without air hours."""
     hours = F.col("air_minutes").cast("double") / 60.0

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangar.functions import liability_from_totals, registry_key
+from hangar.functions import UNKNOWN_KEY, liability_from_totals, registry_key
 from hangar.functions.tails import strip_edge_space
 from hangar.operators.assets import DEFAULT_THRESHOLD, asset_rollup, at_risk
 from hangar.operators.scalars import with_scalars
@@ -22,11 +22,16 @@ MODEL_BROADCAST_ROWS = 100_000
 AIRCRAFT_DIM_COLUMNS = ("n_number", "mfr", "model", "year_mfr", "type_acft", "no_seats")
 
 
-def active_fleet(priced: DataFrame) -> DataFrame:
-    """Distinct non-NULL flight keys, cancelled flights and missing tails included."""
-    return (
-        priced.select("tail_key").where(F.col("tail_key").isNotNull()).distinct()
-    )
+def active_fleet(priced: DataFrame, drop_unknown: bool = False) -> DataFrame:
+    """Distinct non-NULL flight keys, cancelled flights included.
+
+    Flights without a tail appear as the key ``NUNKNOWN`` (and so as a ghost),
+    as in the published reconciliation; ``drop_unknown=True`` leaves it out.
+    """
+    keys = priced.select("tail_key").where(F.col("tail_key").isNotNull())
+    if drop_unknown:
+        keys = keys.where(F.col("tail_key") != UNKNOWN_KEY)
+    return keys.distinct()
 
 
 def registered_fleet(master: DataFrame) -> DataFrame:

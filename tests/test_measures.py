@@ -173,3 +173,19 @@ def test_controllable_causes_and_grain_are_parameters(spark):
     days = TR.cumulative_liability(p, grain="day").collect()
     months = TR.cumulative_liability(p).collect()
     assert abs(days[-1].cumulative_mrl - months[-1].cumulative_mrl) < 1e-9
+
+
+def test_options_for_drill_through_burn_rate_and_known_quirks(spark):
+    from hangar.functions import standardize_tail
+
+    p = price_flights(flights_df(spark))
+    assets = A.asset_rollup(p)
+    whole = {r.tail_key: r.variance for r in A.asset_profile(assets).collect()}
+    one = A.asset_profile(assets, tails=["N101AA"]).collect()
+    assert len(one) == 1 and one[0].variance == whole["N101AA"]
+    carrier = A.group_burn_rate(p).first()
+    assert abs(carrier.mrl - 1525.0) < 1e-9
+    assert [r[0] for r in R.active_fleet(p, drop_unknown=True).collect()].count("NUNKNOWN") == 0
+    df = spark.createDataFrame([("n12",)], "t string")
+    assert df.select(standardize_tail("t", fold_case=True)).first()[0] == "N12"
+    assert df.select(standardize_tail("t")).first()[0] == "Nn12"
