@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from hangar.functions import (
     DEFAULT_RATES,
+    UNKNOWN_KEY,
     Rates,
     cost_from_minutes,
     liability_from_totals,
     strict_date,
 )
 from hangar.operators.assets import DEFAULT_THRESHOLD, asset_rollup, at_risk, carrier_risk
-from hangar.operators.audit import active_fleet, ghost_aircraft
+from hangar.operators.audit import active_fleet
 from hangar.operators.flights import CAUSE_COLUMNS, is_asset_flight, is_cancelled, is_completed
+from hangar.operators.ordering import materialize
 from hangar.operators.scalars import with_scalars
 
 ON_TIME_GRACE = 15
@@ -275,19 +277,35 @@ def carrier_scorecard(
     )
 
 
-def _fleet_counts(priced: DataFrame, registered: DataFrame) -> DataFrame:
-    """One row: registered aircraft flown, carriers and airports."""
-    reg = active_fleet(priced).join(registered, "tail_key", "left_semi").agg(
-        F.count("*").alias("registered_aircraft")
+def _key_rollup(priced: DataFrame) -> DataFrame:
+    """Accruing minutes and cycles per flight key (missing tails included), checkpointed.
+
+    One row per aircraft: small next to the flights, and read by several
+    figures (registered aircraft flown, ghosts, aircraft at risk).
+    """
+    return materialize(
+        priced.where(F.col("tail_key").isNotNull())
+        .groupBy("tail_key")
+        .agg(F.sum("air_minutes").alias("_m"), F.sum("cycles").alias("_c"))
     )
-    carriers = priced.agg(F.count_distinct(CARRIER).alias("carriers"))
-    airports = (
+
+
+def _airports(priced: DataFrame) -> DataFrame:
+    return (
         priced.select(F.explode(F.array("Origin", "Dest")).alias("_code"))
         .where(F.col("_code").isNotNull())
         .distinct()
         .agg(F.count("*").alias("airports"))
     )
-    return with_scalars(with_scalars(reg, carriers), airports)
+
+
+def _fleet_counts(priced: DataFrame, registered: DataFrame) -> DataFrame:
+    """One row: registered aircraft flown, carriers and airports."""
+    reg = active_fleet(priced).join(registered, "tail_key", "left_semi").agg(
+        F.count("*").alias("registered_aircraft")
+    )
+    carriers = priced.agg(F.count_distinct(CARRIER).alias("carriers"))
+    return with_scalars(with_scalars(reg, carriers), _airports(priced))
 
 
 def fleet_summary(
@@ -354,11 +372,17 @@ def executive_overview(
     threshold: float = DEFAULT_THRESHOLD,
     rates: Rates = DEFAULT_RATES,
 ) -> DataFrame:
-    """The headline row combining the fleet-wide figures of the other measures."""
+    """The headline row combining the fleet-wide figures of the other measures.
+
+    Three reads of the flights: one aggregate for the totals and carriers,
+    one for the airports, and one per-aircraft rollup (checkpointed) that
+    gives the registered, ghost and at-risk counts.
+    """
     causes = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
     totals = priced.agg(
         _mrl(rates).alias("total_mrl"),
         cost_from_minutes(F.sum("delay_minutes"), rates).alias("total_delay_cost"),
+        F.count_distinct(CARRIER).alias("carriers"),
         F.count("*").alias("_rows"),
         F.count_if(is_cancelled()).alias("_cancelled"),
         F.count_if(_disrupted()).alias("_disrupted"),
@@ -368,13 +392,18 @@ def executive_overview(
         F.sum(sum((_pos(c) for c in causes[1:]), _pos(causes[0]))).alias("_cause_min"),
         F.count_if(F.col("carrier_delay") > 0).alias("_carrier_events"),
     )
-    risk = asset_rollup(priced, rates).agg(
-        F.count_if(at_risk(F.col("mrl"), threshold)).alias("at_risk")
+    keys = _key_rollup(priced)
+    mrl = liability_from_totals(F.col("_m"), F.col("_c"), rates)
+    registered_flown = keys.join(registered, "tail_key", "left_semi").agg(
+        F.count("*").alias("registered_aircraft")
     )
-    ghosts = ghost_aircraft(active_fleet(priced), registered).agg(
-        F.count("*").alias("ghosts")
+    ghosts = keys.join(registered, "tail_key", "left_anti").agg(F.count("*").alias("ghosts"))
+    risk = keys.where(F.col("tail_key") != UNKNOWN_KEY).agg(
+        F.count_if(at_risk(mrl, threshold)).alias("at_risk")
     )
-    row = with_scalars(with_scalars(with_scalars(totals, _fleet_counts(priced, registered)), risk), ghosts)
+    row = totals
+    for part in (registered_flown, _airports(priced), risk, ghosts):
+        row = with_scalars(row, part)
     return row.select(
         "total_mrl",
         "total_delay_cost",
