@@ -86,8 +86,7 @@ def cost_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carrier_risk(spark: SparkSession, folder: str) -> DataFrame:
-    p = priced(spark, folder)
-    return A.carrier_risk(p, A.asset_rollup(p))
+    return A.carrier_risk(priced(spark, folder))
 
 
 def asset_profile(spark: SparkSession, folder: str) -> DataFrame:

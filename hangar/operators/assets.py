@@ -287,22 +287,25 @@ def cost_concentration(
 
 
 def carrier_risk(
-    priced: DataFrame, assets: DataFrame, threshold: float = DEFAULT_THRESHOLD
+    priced: DataFrame, threshold: float = DEFAULT_THRESHOLD, rates: Rates = DEFAULT_RATES
 ) -> DataFrame:
     """Per carrier: distinct assets flown, those at risk, and their share.
 
     An asset is classed on its total MRL over all carriers and counts once for
-    every carrier that flew it.
+    every carrier that flew it. Both come from one (carrier, asset) rollup of
+    the flights, checkpointed because it is read twice.
     """
-    pairs = (
+    pairs = materialize(
         priced.where(is_asset_flight())
-        .select("Reporting_Airline", "tail_key")
-        .distinct()
+        .groupBy("Reporting_Airline", "tail_key")
+        .agg(F.sum("air_minutes").alias("_m"), F.sum("cycles").alias("_c"))
     )
-    flagged = pairs.join(
-        assets.select("tail_key", at_risk(F.col("mrl"), threshold).alias("_risk")),
-        "tail_key",
+    flags = pairs.groupBy("tail_key").agg(
+        at_risk(
+            liability_from_totals(F.sum("_m"), F.sum("_c"), rates), threshold
+        ).alias("_risk")
     )
+    flagged = pairs.select("Reporting_Airline", "tail_key").join(flags, "tail_key")
     return flagged.groupBy("Reporting_Airline").agg(
         F.count("*").alias("aircraft"),
         F.count_if("_risk").alias("at_risk"),

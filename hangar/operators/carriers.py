@@ -20,7 +20,7 @@ from hangar.functions import (
     liability_from_totals,
     strict_date,
 )
-from hangar.operators.assets import DEFAULT_THRESHOLD, asset_rollup, at_risk, carrier_risk
+from hangar.operators.assets import DEFAULT_THRESHOLD, at_risk, carrier_risk
 from hangar.operators.audit import active_fleet
 from hangar.operators.flights import CAUSE_COLUMNS, is_asset_flight, is_cancelled, is_completed
 from hangar.operators.ordering import materialize
@@ -263,7 +263,7 @@ def carrier_scorecard(
         F.count_if(is_completed() & (F.col("arr_delay") < ON_TIME_GRACE)).alias("_o"),
         F.count_if(_disrupted()).alias("_d"),
     )
-    risk = carrier_risk(priced, asset_rollup(priced, rates), threshold).select(
+    risk = carrier_risk(priced, threshold, rates).select(
         CARRIER, F.col("at_risk").alias("_r")
     )
     return base.join(risk, base[CARRIER].eqNullSafe(risk[CARRIER]), "left").select(
