@@ -178,45 +178,55 @@ def delay_decomposition(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def airport_states(priced: DataFrame) -> DataFrame:
-    """Each airport code's state: the least non-NULL state seen with it in either role."""
-    pairs = priced.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("Origin").alias("code"), F.col("OriginStateName").alias("state")),
-                F.struct(F.col("Dest").alias("code"), F.col("DestStateName").alias("state")),
-            )
-        )
-    )
-    return pairs.where(F.col("state").isNotNull()).groupBy("code").agg(
-        F.min("state").alias("state")
-    )
-
-
 def liability_by_state(
     priced: DataFrame, role: str = "origin", rates: Rates = DEFAULT_RATES
 ) -> DataFrame:
     """MRL, flights and shares by the state of each flight's origin (or destination).
 
-    Flights are rolled up per airport code first; only those per-code rows
-    meet the code-to-state map.
+    One read of the flights: each flight contributes its origin and its
+    destination label, and only the chosen endpoint carries the flight's
+    counts. Per airport code that gives the least state seen in either role
+    and the code's totals; codes then roll up to states.
     """
-    endpoint = {"origin": "Origin", "destination": "Dest", "dest": "Dest"}[role]
-    per_origin = priced.groupBy(F.col(endpoint).alias("Origin")).agg(
-        F.count("*").alias("_f"),
-        F.sum("air_minutes").alias("_min"),
-        F.sum("cycles").alias("_cyc"),
+    counted = {"origin": 1, "destination": 0, "dest": 0}[role]
+    zero = F.lit(0).cast("bigint")
+
+    def endpoint(code: str, state: str, carries: bool):
+        return F.struct(
+            F.col(code).alias("code"),
+            F.col(state).alias("state"),
+            (F.lit(1) if carries else F.lit(0)).cast("bigint").alias("f"),
+            (F.col("air_minutes").cast("bigint") if carries else zero).alias("m"),
+            (F.col("cycles").cast("bigint") if carries else zero).alias("c"),
+        )
+
+    labels = priced.select(
+        F.inline(
+            F.array(
+                endpoint("Origin", "OriginStateName", counted == 1),
+                endpoint("Dest", "DestStateName", counted == 0),
+            )
+        )
     )
-    states = airport_states(priced)
-    located = per_origin.join(states, F.col("Origin") == F.col("code"), "left")
-    by_state = located.groupBy("state").agg(
-        F.sum("_f").cast("bigint").alias("flights"),
-        F.sum("_min").alias("_min"),
-        F.sum("_cyc").alias("_cyc"),
-    ).select(
-        "state",
-        "flights",
-        liability_from_totals(F.col("_min"), F.col("_cyc"), rates).alias("mrl"),
+    per_code = labels.groupBy("code").agg(
+        F.min("state").alias("_state"),
+        F.sum("f").alias("_f"),
+        F.sum("m").alias("_min"),
+        F.sum("c").alias("_cyc"),
+    )
+    by_state = (
+        per_code.where(F.col("_f") > 0)
+        .groupBy(F.when(F.col("code").isNotNull(), F.col("_state")).alias("state"))
+        .agg(
+            F.sum("_f").cast("bigint").alias("flights"),
+            F.sum("_min").alias("_min"),
+            F.sum("_cyc").alias("_cyc"),
+        )
+        .select(
+            "state",
+            "flights",
+            liability_from_totals(F.col("_min"), F.col("_cyc"), rates).alias("mrl"),
+        )
     )
     totals = by_state.agg(F.sum("mrl").alias("_tm"), F.sum("flights").alias("_tf"))
     return with_scalars(by_state, totals).select(
