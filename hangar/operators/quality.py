@@ -172,8 +172,13 @@ def quarantine_reason(raw: DataFrame):
 
 
 def quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (good, bad); bad lines carry the failed check as ``reason``."""
-    marked = raw.withColumn("reason", quarantine_reason(raw))
+    """Split raw lines into (good, bad); bad lines carry the failed check as ``reason``.
+
+    The reason is produced by a one-element generator: filters on a generated
+    column stay above the generator, so the checks run once per line instead
+    of once in the filter and again in the projection.
+    """
+    marked = raw.select("*", F.explode(F.array(quarantine_reason(raw))).alias("reason"))
     good = marked.where(F.col("reason").isNull()).drop("reason")
     bad = marked.where(F.col("reason").isNotNull())
     return good, bad
