@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hangar.llm.exact_dedup import find_copies
+from hangar.llm.likelihood import score_documents
 from hangar.llm.mixing import mix_sources
 from hangar.llm.near_dedup import group_near_copies
 from hangar.llm.packing import pack_documents
 from hangar.llm.quality import score_quality
+from hangar.llm.repeated_text import cut_repeats
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -38,3 +40,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each text is of good quality."""
     return score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each text under a subword model of the corpus."""
+    return score_documents(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each text without the passages that occur before."""
+    return cut_repeats(read(spark, folder, "documents"))
