@@ -10,8 +10,9 @@ its group is settled:
 2. The second digit is all text that the run's suffixes reach. Of runs equal
    in both digits all but the earliest are repeats; a first digit that occurs
    in one text only leaves nothing to sort.
-3. What is left are runs that agree in part, at the edges of passages. Their
-   suffixes are sorted singly by the hash of their whole ``width`` bytes.
+3. What is left are runs that agree in part, at the edges of passages. They
+   are cut into shorter runs, first of ``PART`` suffixes and then of one, and
+   sorted again by the text that all suffixes of a run share.
 
 Equal groups of the last digits are exactly the repeated windows. Repeats
 within one batch are settled before the shuffle, so a passage that very many
@@ -31,10 +32,10 @@ from pyspark.sql import functions as F
 from hangar.llm.columns import whole_text
 from hangar.llm.text_arrays import SubstringHashes, mix, text_blocks
 
-KEY = 24
+KEY, PART = 24, 8
 _PLACE = np.uint64((1 << 30) - 1)
-ROWS = "digit long, rest long, doc_id long, start int, n int, known boolean"
-FOUND = "digit long, doc_id long, start int, n int, open boolean"
+ROWS = "digit long, rest long, doc_id long, start int, n int, lead int, known boolean"
+FOUND = "digit long, doc_id long, start int, n int, lead int, open boolean"
 
 
 def least_in(values: np.ndarray, width: int) -> np.ndarray:
@@ -48,14 +49,15 @@ def least_in(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def suffix_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
-    """Runs of suffixes with one first digit: text, start, n, digit and rest.
+    """Runs of suffixes with one first digit: text, start, n, lead, digit and rest.
 
+    ``lead`` is how far after the start the digit's substring begins.
     Together the runs hold each start in each text that ``width`` bytes follow.
     """
     hashes = SubstringHashes(data)
     keys = hashes.windows(KEY)
     if len(keys) < width - KEY + 1:
-        return [np.zeros(0, t) for t in (int, int, int, np.uint64, np.uint64)]
+        return [np.zeros(0, t) for t in (int, int, int, int, np.uint64, np.uint64)]
     # Ties go to the leftmost, which is the same place in equal strings.
     marked = (keys & ~_PLACE) | np.arange(len(keys), dtype=np.uint64)
     anchor = (least_in(marked, width - KEY + 1) & _PLACE).astype(np.int64)
@@ -70,11 +72,15 @@ def suffix_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.nd
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(at)))
     start, middle = at[first], anchor[at[first]]
-    rest = hashes.of(start, start + n - 1 + width) + mix(((middle - start) * 1000 + n).astype(np.uint64))
-    return [text[first], start - offsets[text[first]], n, keys[middle], rest]
+    return [text[first], start - offsets[text[first]], n, middle - start, keys[middle], reach(hashes, start, n, middle, width)]
 
 
-def settle_batch(digit, rest, doc, start, n) -> pa.RecordBatch:
+def reach(hashes: SubstringHashes, start: np.ndarray, n: np.ndarray, middle: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all text that runs of ``n`` suffixes cover, and of where ``middle`` lies in it."""
+    return hashes.of(start, start + n - 1 + width) + mix(((middle - start) * 1000 + n).astype(np.uint64))
+
+
+def settle_batch(digit, rest, doc, start, n, lead) -> pa.RecordBatch:
     """Rows for the next pass; repeats of an earlier row of this batch are already ``known``.
 
     Rows of one text must follow each other by start. Known runs that touch
@@ -83,9 +89,9 @@ def settle_batch(digit, rest, doc, start, n) -> pa.RecordBatch:
     order = np.lexsort((start, doc, rest, digit))
     same = np.zeros(len(order), bool)
     same[1:] = (digit[order[1:]] == digit[order[:-1]]) & (rest[order[1:]] == rest[order[:-1]])
-    lead = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))] if len(order) else order
+    earliest = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))] if len(order) else order
     known = np.zeros(len(order), bool)
-    known[order] = same & ((doc[order] != doc[lead]) | (start[order] != start[lead]))
+    known[order] = same & ((doc[order] != doc[earliest]) | (start[order] != start[earliest]))
     joins = np.zeros(len(order), bool)
     joins[1:] = known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + n[:-1])
     first = np.flatnonzero(~joins)
@@ -93,8 +99,8 @@ def settle_batch(digit, rest, doc, start, n) -> pa.RecordBatch:
     digit = np.where(known, mix(doc.astype(np.uint64)), digit)
     return pa.RecordBatch.from_arrays(
         [pa.array(digit[first].view(np.int64)), pa.array(rest[first].view(np.int64)), pa.array(doc[first], pa.int64()),
-         pa.array(start[first], pa.int32()), pa.array(n, pa.int32()), pa.array(known[first])],
-        ["digit", "rest", "doc_id", "start", "n", "known"],
+         pa.array(start[first], pa.int32()), pa.array(n, pa.int32()), pa.array(lead[first], pa.int32()), pa.array(known[first])],
+        ["digit", "rest", "doc_id", "start", "n", "lead", "known"],
     )
 
 
@@ -103,27 +109,34 @@ def all_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
     for batch in batches:
         ids, parts = batch.column(0).to_numpy(), []
         for block in text_blocks(batch.column(1)):
-            text, start, n, digit, rest = suffix_runs(block.data, block.offsets, width)
-            parts.append((digit, rest, ids[block.first + text], start, n))
+            text, start, n, lead, digit, rest = suffix_runs(block.data, block.offsets, width)
+            parts.append((digit, rest, ids[block.first + text], start, n, lead))
         if parts:
             yield settle_batch(*map(np.concatenate, zip(*parts, strict=True)))
 
 
-def single_suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, runs) to one row for each suffix of the runs (digit, start, n)."""
+def shorter_runs(batches: Iterator[pa.RecordBatch], width: int, part: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text, runs) to the runs cut into ones of at most ``part`` suffixes.
+
+    The cuts lie at multiples of ``part`` before the first digit's substring,
+    so equal suffixes come into corresponding runs. The new digit is the text
+    that all suffixes between two such cuts have in common.
+    """
     for batch in batches:
-        parts = []
         batch = batch.filter(batch.column(2).is_valid())
+        parts = []
         for doc, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            digit, start, n = (np.array([r[k] for r in runs]) for k in ("digit", "start", "n"))
-            order = np.argsort(start, kind="stable")
-            digit, start, n = digit[order], start[order], n[order]
-            at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-            data = np.frombuffer(text.encode(), np.uint8)
-            inside = at + width <= len(data)
-            at = at[inside]
-            parts.append((SubstringHashes(data).of(at, at + width), np.repeat(digit, n)[inside].view(np.uint64),
-                          np.full(len(at), doc), at, np.ones(len(at), np.int64)))
+            digit, start, n, lead = np.array(sorted((r["start"], r["digit"], r["n"], r["lead"]) for r in runs)).T[[1, 0, 2, 3]]
+            middle = start + lead
+            high = lead // part
+            pieces = high - (lead - n + 1) // part + 1
+            run = np.repeat(np.arange(len(start)), pieces)
+            cut = middle[run] - part * (high[run] - np.arange(len(run)) + np.repeat(np.cumsum(pieces) - pieces, pieces))
+            first, last = np.maximum(start[run], cut - part + 1), np.minimum((start + n - 1)[run], cut)
+            hashes = SubstringHashes(np.frombuffer(text.encode(), np.uint8))
+            count = last - first + 1
+            rest = reach(hashes, first, count, middle[run], width) + mix(digit.view(np.uint64))[run]
+            parts.append((hashes.of(cut, cut - part + 1 + width), rest, np.full(len(run), doc), first, count, middle[run] - first))
         if parts:
             yield settle_batch(*map(np.concatenate, zip(*parts, strict=True)))
 
@@ -137,30 +150,30 @@ def settle_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     carried = None
     for batch in batches:
-        digit, rest, doc, start, n, known = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        decided = [a[known] for a in (digit, doc, start, n)]
-        rows = [a[~known] for a in (digit, rest, doc, start, n)] + [np.zeros((~known).sum(), bool)]
+        digit, rest, doc, start, n, lead, known = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        decided = [a[known] for a in (digit, doc, start, n, lead)]
+        rows = [a[~known] for a in (digit, rest, doc, start, n, lead)] + [np.zeros((~known).sum(), bool)]
         if carried is not None:
             rows = [np.concatenate(x) for x in zip(carried, rows, strict=True)]
-        digit, rest, doc, start, n, told = rows
+        digit, rest, doc, start, n, lead, told = rows
         if len(digit):
             group, part = np.ones(len(digit), bool), np.ones(len(digit), bool)
             group[1:] = digit[1:] != digit[:-1]
             part[1:] = group[1:] | (rest[1:] != rest[:-1])
             firsts = np.flatnonzero(group)
             several = np.repeat(np.add.reduceat(part.astype(int), firsts) > 1, np.diff(np.append(firsts, len(digit))))
-            lead = np.maximum.accumulate(np.where(part, np.arange(len(digit)), 0))
-            repeat = ~part & ((doc != doc[lead]) | (start != start[lead]))
+            earliest = np.maximum.accumulate(np.where(part, np.arange(len(digit)), 0))
+            repeat = ~part & ((doc != doc[earliest]) | (start != start[earliest]))
             opened = part & several & ~told
             told = told | opened
-            keep = np.unique([firsts[-1], lead[-1]])
-            carried = [a[keep] for a in (digit, rest, doc, start, n, told)]
+            keep = np.unique([firsts[-1], earliest[-1]])
+            carried = [a[keep] for a in (digit, rest, doc, start, n, lead, told)]
             out = repeat | opened
-            decided = [np.concatenate([d, a[out]]) for d, a in zip(decided, (digit, doc, start, n), strict=True)]
+            decided = [np.concatenate([d, a[out]]) for d, a in zip(decided, (digit, doc, start, n, lead), strict=True)]
             flags = np.concatenate([np.zeros(known.sum(), bool), opened[out]])
         else:
             flags = np.zeros(known.sum(), bool)
-        yield pa.RecordBatch.from_arrays([*map(pa.array, decided), pa.array(flags)], ["digit", "doc_id", "start", "n", "open"])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, decided), pa.array(flags)], ["digit", "doc_id", "start", "n", "lead", "open"])
 
 
 def cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -200,16 +213,15 @@ def cut_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     texts = docs.select("doc_id", whole_text().alias("text"))
     in_order = lambda df: df.repartition("digit").sortWithinPartitions("digit", "rest", "doc_id", "start")
     found = in_order(texts.mapInArrow(lambda b: all_runs(b, width), ROWS)).mapInArrow(settle_sorted, FOUND)
-    unsettled = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("digit", "start", "n")).alias("runs"))
-    # Both joins below read the same shuffle of the texts; an inner join would filter its side and make its own.
+    # All joins with the texts are outer ones, so that they read the same shuffle of them.
     dealt = texts.repartition("doc_id")
-    edges = in_order(
-        dealt.join(unsettled, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(lambda b: single_suffixes(b, width), ROWS)
-    ).mapInArrow(settle_sorted, FOUND)
-    spans = (
-        found.where("not open").unionByName(edges.where("not open"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    )
+    repeats = found.where("not open")
+    for part in (PART, 1):
+        unsettled = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("digit", "start", "n", "lead")).alias("runs"))
+        cut_runs = dealt.join(unsettled, "doc_id", "left").select("doc_id", "text", "runs")
+        found = in_order(cut_runs.mapInArrow(lambda b, part=part: shorter_runs(b, width, part), ROWS)).mapInArrow(settle_sorted, FOUND)
+        repeats = repeats.unionByName(found.where("not open"))
+    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     return dealt.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         lambda b: cut(b, width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
