@@ -10,8 +10,12 @@ shape.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hangar.functions import strict_date
 from hangar.operators import assets as A
 from hangar.operators import audit as R
 from hangar.operators import carriers as C
@@ -19,7 +23,9 @@ from hangar.operators import quality as Q
 from hangar.operators import star as S
 from hangar.operators import trends as TR
 from hangar.operators.flights import price_flights
-from hangar.sources.tables import RAW_COLUMNS, read_table
+from hangar.sources.tables import RAW_COLUMNS, path_exists, read_table, table_path
+
+log = logging.getLogger(__name__)
 
 
 def flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,6 +182,18 @@ def asset_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return TR.asset_monthly_trend(priced(spark, folder))
 
 
+def asset_month_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.asset_month_utilisation(priced(spark, folder))
+
+
+def fleet_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline totals per carrier and month, which the dashboard's slicers show."""
+    monthly = priced(spark, folder).withColumn("month", F.trunc(strict_date("FlightDate"), "month"))
+    return C.fleet_summary(monthly, registered_keys(spark, folder), by=("Reporting_Airline", "month")).drop("Carriers").select(
+        "Reporting_Airline", "month", "Total_MRL", "Total_Delay_Cost", "Registered_Aircraft", "Airports"
+    )
+
+
 def cumulative_liability(spark: SparkSession, folder: str) -> DataFrame:
     return TR.cumulative_liability(priced(spark, folder))
 
@@ -213,7 +231,12 @@ def aircraft_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_registry_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return R.active_registry(read_table(spark, folder, "registry_extract"), priced(spark, folder))
+    """Flown rows of the Parquet registry; none, with a log entry, where there is no such registry."""
+    path = table_path(folder, "registry_extract")
+    if not path_exists(spark, path):
+        log.warning("active_registry_extract skipped: no registry at %s", path)
+        return spark.createDataFrame([], "Tail_Number string")
+    return R.active_registry(spark.read.parquet(path), priced(spark, folder))
 
 
 def reconciliation_funnel(spark: SparkSession, folder: str) -> DataFrame:

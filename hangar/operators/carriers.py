@@ -444,12 +444,15 @@ def silver_run_report(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFr
     )
 
 
-def approx_monthly_fleet_size(priced: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct aircraft per carrier and month (HyperLogLog++)."""
+def approx_monthly_fleet_size(priced: DataFrame, log_size: int = 12) -> DataFrame:
+    """Approximate distinct aircraft per carrier and month.
+
+    The sketch counts small groups exactly and errs by about 1.6 % in large ones.
+    """
     return (
         priced.where(is_asset_flight())
         .groupBy(CARRIER, F.trunc(strict_date("FlightDate"), "month").alias("month"))
-        .agg(F.approx_count_distinct("tail_key", rsd).cast("double").alias("approx_aircraft"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("tail_key", F.lit(log_size))).cast("double").alias("approx_aircraft"))
     )
 
 

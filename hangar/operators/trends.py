@@ -114,10 +114,10 @@ def months_to_inflection(
 def asset_monthly_trend(
     priced: DataFrame, year: int | None = None, rates: Rates = DEFAULT_RATES
 ) -> DataFrame:
-    """Per asset and month of the year: MRL, delay, and running MRL; idle months are 0.
+    """Per asset and month: MRL, delay, and running MRL; idle months are 0.
 
-    Without ``year``, the year of the earliest asset flight date is used. Each
-    asset's twelve months are generated per asset row (no join against a
+    Covers ``year``, or every year from the earliest flight to the latest. Each
+    asset's months are generated per asset row (no join against a
     calendar), then matched to its monthly totals on (asset, month).
     """
     dated = _dated(priced).where(is_asset_flight())
@@ -132,15 +132,15 @@ def asset_monthly_trend(
     assets = monthly.select("tail_key").distinct()
     if year is None:
         # Read from the monthly totals, which the plan computes anyway.
-        year_row = monthly.agg(F.year(F.min("month")).alias("_year"))
+        years = monthly.agg(F.year(F.min("month")).alias("_from"), F.year(F.max("month")).alias("_to"))
     else:
-        year_row = dated.sparkSession.range(1).select(F.lit(int(year)).alias("_year"))
-    grid = with_scalars(assets, year_row).select(
+        years = dated.sparkSession.range(1).select(F.lit(int(year)).alias("_from"), F.lit(int(year)).alias("_to"))
+    grid = with_scalars(assets, years).select(
         "tail_key",
         F.explode(
             F.sequence(
-                F.make_date(F.col("_year"), F.lit(1), F.lit(1)),
-                F.make_date(F.col("_year"), F.lit(12), F.lit(1)),
+                F.make_date(F.col("_from"), F.lit(1), F.lit(1)),
+                F.make_date(F.col("_to"), F.lit(12), F.lit(1)),
                 F.expr("INTERVAL 1 MONTH"),
             )
         ).alias("month"),
@@ -165,6 +165,40 @@ def asset_monthly_trend(
     )
 
 
+def asset_month_utilisation(priced: DataFrame) -> DataFrame:
+    """Per asset and month: flights, air hours and days flown; idle months are 0.
+
+    Covers every month in which any flight is dated. Cancelled flights count
+    as flights but add neither hours nor days. A date's flights are summed
+    first, so days are counted without a distinct count over flights.
+    """
+    dated = _dated(priced)
+    flown = ~F.col("cancelled_flag").eqNullSafe(1)
+    monthly = materialize(
+        dated.where(is_asset_flight())
+        .groupBy("tail_key", "_date")
+        .agg(
+            F.count("*").alias("_flights"),
+            F.sum(F.when(flown, F.col("air_time"))).alias("_minutes"),
+            F.max(flown.cast("int")).alias("_flown"),
+        )
+        .groupBy("tail_key", F.trunc("_date", "month").alias("month"))
+        .agg(
+            F.sum("_flights").alias("_flights"), F.sum("_minutes").alias("_minutes"), F.sum("_flown").alias("_days")
+        )
+    )
+    months = dated.select(F.trunc("_date", "month").alias("month")).distinct().agg(F.collect_set("month").alias("_months"))
+    grid = with_scalars(monthly.select("tail_key").distinct(), months).select("tail_key", F.explode("_months").alias("month"))
+    number = lambda name: F.coalesce(F.col(name), F.lit(0))
+    return grid.join(monthly, ["tail_key", "month"], "left").select(
+        "tail_key",
+        "month",
+        number("_flights").cast("bigint").alias("flights"),
+        (number("_minutes") / 60.0).alias("air_hours"),
+        number("_days").cast("bigint").alias("days_flown"),
+    )
+
+
 def reserve_exhaustion_forecast(
     priced: DataFrame,
     reserve: float = DEFAULT_RESERVE,

@@ -6,13 +6,19 @@ padding and leading zeros; only empty fields become NULL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hangar.operators.audit import enrich_registry
 
 
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a registry text file as strings, with header names trimmed."""
+    """Read a registry text file as strings.
+
+    Headers such as ``MFR MDL CODE`` become ``mfr_mdl_code``: lower case, with
+    one underscore for each run of other characters.
+    """
     df = spark.read.csv(
         path,
         header=True,
@@ -21,7 +27,7 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return df.toDF(*[name.strip() for name in df.columns])
+    return df.toDF(*[re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") for name in df.columns])
 
 
 def load_registry(spark: SparkSession, master_path: str, models_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from hangar.operators import audit as R
 from hangar.operators import carriers as C
 from hangar.operators.flights import price_flights
 from hangar.operators.quality import flight_pricing
-from rows import flights_df, master_df, models_df
+from rows import flight, flights_df, master_df, models_df
 
 
 def test_flight_prices(spark):
@@ -189,3 +189,20 @@ def test_options_for_drill_through_burn_rate_and_known_quirks(spark):
     df = spark.createDataFrame([("n12",)], "t string")
     assert df.select(standardize_tail("t", fold_case=True)).first()[0] == "N12"
     assert df.select(standardize_tail("t")).first()[0] == "Nn12"
+
+
+def test_monthly_trend_covers_every_year(spark):
+    from hangar.operators.trends import asset_month_utilisation, asset_monthly_trend
+
+    rows = [
+        flight("N1", "60.00", "0.00", "0.00", date="2030-12-31"),
+        flight("N1", "60.00", "0.00", "10.00", date="2031-01-01"),
+        flight("N1", "60.00", "1.00", None, date="2031-01-02"),
+    ]
+    priced = price_flights(flights_df(spark, rows))
+    trend = {str(r.month): (r.mrl, r.delay_minutes, r.running_mrl) for r in asset_monthly_trend(priced).collect()}
+    assert len(trend) == 24
+    assert trend["2030-12-01"] == (430.0, 0, 430.0) and trend["2031-01-01"] == (430.0, 10, 860.0)
+    assert trend["2031-12-01"] == (0.0, 0, 860.0)
+    used = {str(r.month): (r.flights, r.air_hours, r.days_flown) for r in asset_month_utilisation(priced).collect()}
+    assert used == {"2030-12-01": (1, 1.0, 1), "2031-01-01": (2, 1.0, 1)}

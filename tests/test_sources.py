@@ -62,11 +62,32 @@ def test_truncated_zip_fails_naming_it(spark, scratch):
         read_zipped_csv(spark, scratch, columns=("FlightDate",)).collect()
 
 
-def test_registry_headers_trimmed_values_kept(spark, scratch):
+def test_registry_headers_renamed_values_kept(spark, scratch):
     path = os.path.join(scratch, "master.txt")
     with open(path, "w", encoding="utf-8-sig") as fh:
         fh.write(" N-NUMBER ,MFR MDL CODE  ,YEAR MFR\n101AA ,0000001,\n 202BB,0012345 ,1999\n")
     df = read_registry_csv(spark, path)
-    assert df.columns == ["N-NUMBER", "MFR MDL CODE", "YEAR MFR"]
+    assert df.columns == ["n_number", "mfr_mdl_code", "year_mfr"]
     rows = sorted(tuple(r) for r in df.collect())
     assert rows == [(" 202BB", "0012345 ", "1999"), ("101AA ", "0000001", None)]
+
+
+def test_header_only_member_and_plain_file_names(spark, scratch):
+    _zip(os.path.join(scratch, "a#1%20.zip"), {"empty.csv": "FlightDate,Tail_Number\n", "one.csv": "FlightDate\n2031-01-01\n"})
+    rows = read_zipped_csv(spark, scratch, columns=("FlightDate", "Tail_Number")).collect()
+    assert [tuple(r) for r in rows] == [("a#1%20.zip/one.csv", "2031-01-01", None)]
+
+
+def test_malformed_line_names_its_archive(spark, scratch):
+    _zip(os.path.join(scratch, "short.zip"), {"m.csv": "FlightDate,Tail_Number\n2031-01-01\n"})
+    with pytest.raises(Exception, match="short.zip"):
+        read_zipped_csv(spark, scratch).collect()
+
+
+def test_registry_headers_as_published(spark, scratch):
+    from hangar.sources.registry import load_registry
+
+    _write(os.path.join(scratch, "master.txt"), "N-NUMBER,MFR MDL CODE,YEAR MFR\n1 ,0000001,2001\n")
+    _write(os.path.join(scratch, "models.txt"), "CODE,MFR,MODEL,NO-SEATS\n0000001,ACME,A-1,080\n")
+    row = load_registry(spark, os.path.join(scratch, "master.txt"), os.path.join(scratch, "models.txt")).first()
+    assert (row.n_number, row.year_mfr, row.model, row.no_seats) == ("1 ", "2001", "A-1", "080")

@@ -3,9 +3,10 @@ from __future__ import annotations
 import os
 import shutil
 import zipfile
+from datetime import datetime
 
 from hangar.streaming.ingest import ingest_new_archives
-from hangar.streaming.tables import maintain_daily_liability
+from hangar.streaming.tables import current_facts, maintain_daily_liability, refresh_facts, watch_ghosts
 from hangar.sources.tables import RAW_COLUMNS
 from rows import RAW_SCHEMA, flight
 
@@ -52,3 +53,44 @@ def test_daily_liability_revises_earlier_dates(spark, scratch):
     assert run() == {"2031-01-10": (2, 860.0), "2031-02-02": (1, 680.0)}
     assert run() == {"2031-01-10": (2, 860.0), "2031-02-02": (1, 680.0)}
     assert RAW_COLUMNS[0] == "source_file"
+
+
+def test_archive_with_an_old_file_time_is_ingested(spark, scratch):
+    landing, bronze, ckpt = (os.path.join(scratch, n) for n in ("landing", "bronze", "ckpt"))
+    os.makedirs(landing)
+    _zip(os.path.join(landing, "new.zip"), [("2031-02-01", "N1")])
+    ingest_new_archives(spark, landing, bronze, ckpt)
+    old = os.path.join(landing, "old.zip")
+    _zip(old, [("2031-01-01", "N2")])
+    month_ago = os.path.getmtime(old) - 30 * 86400
+    os.utime(old, (month_ago, month_ago))
+    ingest_new_archives(spark, landing, bronze, ckpt)
+    assert sorted(r.Tail_Number for r in spark.read.parquet(bronze).collect()) == ["N1", "N2"]
+
+
+def _stream(spark, scratch, rows):
+    folder = os.path.join(scratch, "lines")
+    spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(RAW_SCHEMA).parquet(folder)
+
+
+def test_ghosts_wait_for_a_late_log_entry(spark, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    known = spark.createDataFrame([("N1",)], "tail_key string")
+    log = "member_path string, archive string, landed_at timestamp_ntz"
+    line = flight("N2", "60.00", "0.00", "0.00")
+    watch_ghosts(_stream(spark, scratch, [line]), spark.createDataFrame([], log), known, out, ckpt)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("N2", None, None, 1)]
+    landed = spark.createDataFrame([("a.zip/a.csv", "a.zip", datetime(2031, 2, 1))], log)
+    watch_ghosts(_stream(spark, scratch, [line]), landed, known, out, ckpt)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("N2", "a.zip", datetime(2031, 2, 1), 2)]
+
+
+def test_both_facts_share_ids_after_each_refresh(spark, scratch):
+    bronze, facts, ckpt = (os.path.join(scratch, n) for n in ("bronze", "facts", "ckpt"))
+    causes = ("30.00", "0.00", "0.00", "0.00", "0.00")
+    refresh_facts(_stream(spark, scratch, [flight("N1", "60.00", "0.00", "30.00", causes, date="2031-02-01")]), bronze, facts, ckpt)
+    refresh_facts(_stream(spark, scratch, [flight("N2", "60.00", "0.00", "0.00", date="2031-01-01")]), bronze, facts, ckpt)
+    fact, delays = current_facts(spark, facts)
+    assert {r.Flight_ID: r.Tail_Number for r in fact.collect()} == {1: "N2", 2: "N1"}
+    assert [r.Flight_ID for r in delays.collect()] == [2]
