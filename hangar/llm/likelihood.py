@@ -237,9 +237,11 @@ def score_documents(
     # Languages beyond the most frequent ones only count towards the whole.
     sizes = training.groupBy(lang.alias("lang")).count().orderBy(F.desc("count"), "lang").limit(languages).collect()
     names = [r["lang"] for r in sizes] or [""]
+    # A space after each word and none before the first: the empty string after the last space is the end.
+    spaced = F.ltrim(F.regexp_replace(F.concat(F.translate(whole_text(), UPPER, SMALL), F.lit(" ")), SPACES, " "))
     tokens = docs.select(
         held_out().alias("_held_out"), lang.alias("_lang"),
-        F.explode(F.split(F.concat(F.trim(F.regexp_replace(F.translate(whole_text(), UPPER, SMALL), SPACES, " ")), F.lit(" ")), " ")).alias("word"),
+        F.explode(F.split(spaced, " ")).alias("word"),
     )
     own = lambda name: F.count(F.when(~F.col("_held_out") & (F.col("_lang") == name), 1))
     words = stored(
