@@ -96,7 +96,7 @@ def pack_documents(
     rows are packed one by one.
     """
     most_words = most_tokens - 1
-    words = word_count()
+    words = F.col("words")
     full = F.floor(F.greatest(words - 1, F.lit(0)) / most_words)
     parts = F.array(
         F.struct(F.lit(most_tokens).cast("long").alias("n_tokens"), full.alias("n")),
@@ -104,7 +104,7 @@ def pack_documents(
     )
     # At most one row for each length up to most_tokens reaches the driver.
     histogram = (
-        docs.select(F.inline(parts)).where("n > 0").groupBy("n_tokens").agg(F.sum("n").alias("n")).collect()
+        docs.select(word_count().alias("words")).select(F.inline(parts)).where("n > 0").groupBy("n_tokens").agg(F.sum("n").alias("n")).collect()
     )
     counts = dict(sorted((row["n_tokens"], row["n"]) for row in histogram))
     bounds = best_boundaries(np.array(list(counts), dtype=np.int64), np.array(list(counts.values())), buckets)
