@@ -267,7 +267,8 @@ def score_documents(
     order = np.argsort(hashes)
     values = np.column_stack([top["known"], top["base"], np.array(top["model"].tolist()).reshape(len(top), len(names))])[order]
     hashes = hashes[order]
-    end = scored(words.where("word = ''").limit(1)).first()
+    # Every text ends, so only an empty table lacks this word.
+    end = scored(words.where("word = ''").limit(1)).first() or {"known": 0, "base": 0.0, "model": [0.0] * len(names)}
     texts = docs.select("doc_id", whole_text().alias("text"))
     parts = "known long, base double, model array<double>"
     common = texts.mapInArrow(lambda b: frequent_sums(b, hashes, values), f"doc_id long, n_tokens long, {parts}")
