@@ -16,7 +16,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangar.llm.columns import whole_text
+from hangar.llm.columns import stored, whole_text
 
 #: Notices and opening sentences by SPDX identifier.
 TEMPLATES = {
@@ -41,6 +41,8 @@ TEMPLATES = {
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
+#: Frequent words that say nothing about a licence.
+STOP_WORDS = ["a", "and", "any", "by", "in", "into", "is", "of", "the", "this", "to", "under"]
 TERM = "[a-z0-9]+"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 
@@ -50,7 +52,8 @@ def template_vectors(templates: dict[str, list[str]]) -> tuple[list[tuple[str, i
 
     The key "" holds the value of terms that no template has.
     """
-    counted = [(name, k, Counter(re.findall(TERM, text.lower()))) for name, texts in templates.items() for k, text in enumerate(texts)]
+    terms = lambda text: Counter(t for t in re.findall(TERM, text.lower()) if t not in STOP_WORDS)
+    counted = [(name, k, terms(text)) for name, texts in templates.items() for k, text in enumerate(texts)]
     seen = Counter(term for _, _, terms in counted for term in terms)
     rarity = {term: 1 + math.log((1 + len(counted)) / (1 + n)) for term, n in seen.items()} | {"": 1 + math.log(1 + len(counted))}
     vectors = []
@@ -63,12 +66,13 @@ def template_vectors(templates: dict[str, list[str]]) -> tuple[list[tuple[str, i
 def needed_terms(vectors: list[tuple[str, int, str, float]], least: float) -> list[str]:
     """Terms of which a text must have one to reach the cosine ``least`` with any template.
 
-    Without them, what is left of each template's unit vector is shorter than ``least``.
+    Without them, what is left of each template's unit vector is shorter than
+    ``least``. Long terms are taken first, as few other texts have them.
     """
     needed = set()
     for notice in {v[:2] for v in vectors}:
         left = 1.0
-        for _, _, term, weight in sorted((v for v in vectors if v[:2] == notice), key=lambda v: (-v[3], v[2])):
+        for _, _, term, weight in sorted((v for v in vectors if v[:2] == notice), key=lambda v: (-len(v[2]), v[2])):
             if left < least**2:
                 break
             needed.add(term)
@@ -85,7 +89,8 @@ def own_licenses(files: DataFrame, templates: dict[str, list[str]], least: float
     sentences = F.split(F.lower(whole_text()), r"\n|(?<=[.;])\s+")
     notices = files.select("path", F.posexplode(F.filter(sentences, lambda s: s.rlike(needed))).alias("at", "notice"))
     terms = notices.select("path", "at", F.explode(F.regexp_extract_all("notice", F.lit(TERM), F.lit(0))).alias("term"))
-    counts = terms.groupBy("path", "at", "term").agg(F.count("*").alias("n"))
+    terms = terms.where(~F.col("term").isin(STOP_WORDS))
+    counts = stored(terms.groupBy("path", "at", "term").agg(F.count("*").alias("n")))
     known = spark.createDataFrame([(t, r) for t, r in rarity.items() if t], "term string, rarity double")
     weighted = counts.join(F.broadcast(known), "term", "left").withColumn(
         "weight", F.col("n") * F.coalesce("rarity", F.lit(rarity[""]))
@@ -118,7 +123,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     alphabetical order counts. Null paths lie at the top. The text is dropped.
     """
     placed = files.withColumn("path", F.coalesce("path", F.lit("")))
-    own = own_licenses(placed, templates or TEMPLATES, least)
+    own = stored(own_licenses(placed, templates or TEMPLATES, least))
     holders = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(directory(F.col("path")).alias("above")).agg(
         F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best")
     )
