@@ -178,44 +178,34 @@ def score_words(batches: Iterator[pa.RecordBatch], pieces: Pieces, totals: Total
         )
 
 
-def frequent_sums(batches, hashes: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to each text's token count and the sums of ``values`` over its frequent tokens."""
-    for block, ids, found, rank, first in _looked_up(batches, hashes):
-        rows = np.zeros((len(found) + 1, values.shape[1]))
-        rows[1:][found] = values[rank[found]]
-        sums = np.cumsum(rows, 0)
-        sums = sums[first[1:]] - sums[first[:-1]]
-        yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(np.diff(first)), pa.array(sums[:, 0].round().astype(np.int64)), pa.array(sums[:, 1]),
-             pa.array(list(sums[:, 2:]), pa.list_(pa.float64()))],
-            ["doc_id", "n_tokens", "known", "base", "model"],
-        )
-
-
-def other_words(batches, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to one (doc_id, hash) for each word that is not a frequent one."""
-    for _, ids, found, _, first, own in _looked_up(batches, hashes, words=True):
-        text = np.repeat(np.arange(len(ids)), np.diff(first))
-        yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(text[~found])), pa.array(own[~found].view(np.int64))], ["doc_id", "hash"]
-        )
-
+def sum_texts(batches, hashes: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) to each text's token count, the sums of ``values`` over its frequent tokens, and its other words.
 
-def _looked_up(batches, hashes: np.ndarray, words: bool = False) -> Iterator[tuple]:
+    ``hashes`` are those of the frequent words, sorted; the other words are returned as hashes.
+    """
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             starts, ends, first = word_spans(block)
             own = SubstringHashes(LOWER[block.data]).of(starts, ends)
             rank = np.minimum(np.searchsorted(hashes, own), max(len(hashes) - 1, 0))
             found = hashes[rank] == own if len(hashes) else np.zeros(len(own), bool)
-            ids = batch.column(0).slice(block.first, block.last - block.first)
-            yield (block, ids, found, rank, first, own) if words else (block, ids, found, rank, first)
+            rows = np.zeros((len(found) + 1, values.shape[1]))
+            rows[1:][found] = values[rank[found]]
+            sums = np.cumsum(rows, 0)
+            sums = sums[first[1:]] - sums[first[:-1]]
+            others = np.append(0, np.cumsum(~found))[first]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(block.first, block.last - block.first), pa.array(np.diff(first)),
+                 pa.array(sums[:, 0].round().astype(np.int64)), pa.array(sums[:, 1]), pa.array(list(sums[:, 2:]), pa.list_(pa.float64())),
+                 pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(own[~found].view(np.int64)))],
+                ["doc_id", "n_tokens", "known", "base", "model", "others"],
+            )
 
 
 def held_out(doc_id: Column | None = None) -> Column:
     """Whether a document is kept from training: a seventh of all, by the checksum of its id."""
     doc_id = F.col("doc_id") if doc_id is None else doc_id
-    return F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 7 == 2
 
 
 def score_documents(
@@ -229,7 +219,8 @@ def score_documents(
     row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (word counts plus one) and
     ``score`` (the lattice model). Null and empty texts consist of the end
-    token. Rows that repeat a doc_id are scored as one text and share it.
+    token. Each row is a text of its own, also where a doc_id is null or
+    occurs again.
     """
     pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     training = docs.where(~held_out())
@@ -239,15 +230,13 @@ def score_documents(
     names = [r["lang"] for r in sizes] or [""]
     # A space after each word and none before the first: the empty string after the last space is the end.
     spaced = F.ltrim(F.regexp_replace(F.concat(F.translate(whole_text(), UPPER, SMALL), F.lit(" ")), SPACES, " "))
-    tokens = docs.select(
-        held_out().alias("_held_out"), lang.alias("_lang"),
-        F.explode(F.split(spaced, " ")).alias("word"),
-    )
-    own = lambda name: F.count(F.when(~F.col("_held_out") & (F.col("_lang") == name), 1))
+    # Worked out once for each text: -1 if held out, else its language's place in ``names`` from 1 on, or 0.
+    place = F.coalesce(F.array_position(F.array(*[F.lit(n) for n in names]), lang), F.lit(0)).cast("int")
+    texts = docs.select(F.when(held_out(), -1).otherwise(place).alias("_kind"), F.split(spaced, " ").alias("_words"))
     words = stored(
-        tokens.groupBy("word").agg(
-            F.count("*").alias("uses"), F.count(F.when(~F.col("_held_out"), 1)).alias("c"),
-            *[own(name).alias(f"c{k}") for k, name in enumerate(names)],
+        texts.select("_kind", F.explode("_words").alias("word")).groupBy("word").agg(
+            F.count("*").alias("uses"), F.count(F.when(F.col("_kind") >= 0, 1)).alias("c"),
+            *[F.count(F.when(F.col("_kind") == k + 1, 1)).alias(f"c{k}") for k in range(len(names))],
         )
     )
     columns = ["c", *[f"c{k}" for k in range(len(names))]]
@@ -269,16 +258,19 @@ def score_documents(
     hashes = hashes[order]
     # Every text ends, so only an empty table lacks this word.
     end = scored(words.where("word = ''").limit(1)).first() or {"known": 0, "base": 0.0, "model": [0.0] * len(names)}
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    parts = "known long, base double, model array<double>"
-    common = texts.mapInArrow(lambda b: frequent_sums(b, hashes, values), f"doc_id long, n_tokens long, {parts}")
-    others = (
-        texts.mapInArrow(lambda b: other_words(b, hashes), "doc_id long, hash long")
-        .join(scored(words), "hash").withColumn("n_tokens", F.lit(0).cast("long"))
+    # The checkpoint fixes each row's number for both of its uses.
+    summed = stored(
+        docs.select("doc_id", whole_text().alias("text")).mapInArrow(
+            lambda b: sum_texts(b, hashes, values),
+            "doc_id long, n_tokens long, known long, base double, model array<double>, others array<long>",
+        ).withColumn("row", F.monotonically_increasing_id())
+    )
+    others = summed.select("row", F.explode("others").alias("hash")).join(scored(words), "hash").select(
+        F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"), "known", "base", "model", "row"
     )
     each = [F.sum(F.col("model")[k]).alias(f"m{k}") for k in range(len(names))]
-    summed = common.unionByName(others.select(common.columns)).groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n"), F.sum("known").alias("known"), F.sum("base").alias("base"), *each
+    summed = summed.drop("others").unionByName(others).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n"), F.sum("known").alias("known"), F.sum("base").alias("base"), *each
     )
     # The document's probability is the languages' average, weighted by their number of training texts.
     documents = max(sum(r["count"] for r in sizes), 1)

@@ -186,7 +186,7 @@ def with_quality(docs: DataFrame, net: Network) -> DataFrame:
 def held_out(doc_id: Column | None = None) -> Column:
     """Whether a document is kept from training: a fifth of all, by the checksum of its id."""
     doc_id = F.col("doc_id") if doc_id is None else doc_id
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, **bounds) -> Network:

@@ -133,6 +133,12 @@ def test_likelihood_counts(documents, texts, nothing):
     assert likelihood.score_documents(nothing).count() == 0
 
 
+def test_likelihood_scores_each_row(spark):
+    rows = [(1, "ab cd", "x"), (1, "ab cd", "x"), (1, "ab", None), (None, "ab cd", "x"), (None, None, None)]
+    found = likelihood.score_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), frequent=1)
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found.collect()) == [(0, 1), (0, 3), (1, 2), (1, 3), (1, 3)]
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = likelihood.Pieces(
         *(lambda h, w: (np.sort(h), w[np.argsort(h)]))(
