@@ -206,6 +206,14 @@ def reserve_exhaustion_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return TR.reserve_exhaustion_forecast(priced(spark, folder))
 
 
+def overhaul_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.overhaul_schedule(priced(spark, folder))
+
+
+def liability_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.liability_revisions(priced(spark, folder), read_table(spark, folder, "landing_files"))
+
+
 # Registry reconciliation
 
 
@@ -253,6 +261,10 @@ def ghost_flights_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     return R.ghost_flights_by_carrier(p, ghosts)
 
 
+def registration_gap_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return R.registration_gaps(priced(spark, folder), master(spark, folder))
+
+
 def registry_key_normalization(spark: SparkSession, folder: str) -> DataFrame:
     return R.registry_key_normalization(master(spark, folder))
 
@@ -303,6 +315,28 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def star_link_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each link of the published star schema, checked for lost and multiplied rows."""
+    raw = flights(spark, folder)
+    silver = S.silver_flights(raw)
+    fact = S.flight_fact(silver)
+    aircraft = aircraft_dimension(spark, folder)
+    ghosts = ghost_aircraft_audit(spark, folder)
+    airports = S.airport_dimension(raw)
+    fleet = aircraft.select(F.col("n_number").alias("tail")).unionByName(ghosts.select(F.col("Ghost_Tail_Number").alias("tail")))
+    return S.check_links(
+        {
+            "airline": (fact, "Reporting_Airline", S.airline_dimension(raw), "Reporting_Airline"),
+            "origin": (fact, "Origin", airports, "AirportCode"),
+            "destination": (fact, "Dest", airports, "AirportCode"),
+            "aircraft": (fact, "Tail_Number", aircraft, "n_number"),
+            "ghost": (fact, "Tail_Number", ghosts, "Ghost_Tail_Number"),
+            "fleet": (fact, "Tail_Number", fleet, "tail"),
+            "delay": (S.delay_fact(silver), "Flight_ID", fact, "Flight_ID"),
+        }
+    )
+
+
 # Data quality
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangar.functions import UNKNOWN_KEY, liability_from_totals, registry_key
+from hangar.functions import DEFAULT_RATES, UNKNOWN_KEY, Rates, liability_from_totals, registry_key, strict_date
 from hangar.functions.tails import strip_edge_space
 from hangar.operators.assets import DEFAULT_THRESHOLD, asset_rollup, at_risk
+from hangar.operators.flights import is_asset_flight, is_cancelled
 from hangar.operators.scalars import with_scalars
 
 # The model catalogue is a fixed reference list (a few hundred lines); it
@@ -262,3 +263,42 @@ def liability_by_model(
         F.count_if(at_risk(F.col("mrl"), threshold)).alias("at_risk"),
     )
 
+
+def registration_gaps(priced: DataFrame, master: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFrame:
+    """Per registered asset, its flights on dates that no listed certificate covers.
+
+    A registry line covers the dates from its issue to its expiry, both
+    included; a side without a real date is open. Cancelled flights don't
+    count. Flights are rolled up to (aircraft, date) before they meet the
+    registry lines of that aircraft.
+    """
+    day = lambda c: F.when(
+        strip_edge_space(c).rlike("^[0-9]{8}$"), F.try_to_timestamp(strip_edge_space(c), F.lit("yyyyMMdd")).cast("date")
+    )
+    certificates = (
+        master.select(registry_key("n_number").alias("tail_key"), day("cert_issue_date").alias("_from"), day("expiration_date").alias("_to"))
+        .where(F.col("tail_key").isNotNull())
+        .distinct()
+    )
+    flown = (~is_cancelled()).cast("int")
+    # Assets whose flights were all cancelled stay, with nothing flown.
+    daily = (
+        priced.where(is_asset_flight())
+        .groupBy("tail_key", strict_date("FlightDate").alias("_date"))
+        .agg(F.sum(flown).alias("_n"), F.sum(flown * F.col("air_minutes")).alias("_m"), F.sum(flown * F.col("cycles")).alias("_c"))
+    )
+    covers = F.coalesce(F.col("_from") <= F.col("_date"), F.lit(True)) & F.coalesce(F.col("_date") <= F.col("_to"), F.lit(True))
+    checked = (
+        daily.join(certificates, "tail_key")
+        .groupBy("tail_key", "_date", "_n", "_m", "_c")
+        .agg((~F.bool_or(covers) & (F.col("_n") > 0)).alias("_bare"))
+    )
+    bare = lambda c: F.coalesce(F.sum(F.when(F.col("_bare"), F.col(c))), F.lit(0))
+    bare_date = F.when(F.col("_bare"), F.col("_date"))
+    return checked.groupBy("tail_key").agg(
+        F.sum("_n").alias("flights"),
+        bare("_n").alias("uncovered_flights"),
+        liability_from_totals(bare("_m"), bare("_c"), rates).alias("uncovered_mrl"),
+        F.min(bare_date).alias("first_uncovered"),
+        F.max(bare_date).alias("last_uncovered"),
+    )

@@ -562,6 +562,62 @@ SELECT Reporting_Airline, delay_type, events, minutes,
   minutes::DOUBLE / sum(minutes) OVER (PARTITION BY Reporting_Airline) AS minute_share
 FROM a"""
 
+OVERHAUL_SCHEDULE = f"""WITH {PRICED},
+f AS (SELECT *, FlightDate::DATE AS d, max(FlightDate::DATE) OVER () AS last FROM p),
+r AS (SELECT *, sum(mrl_row) OVER (PARTITION BY tail_key ORDER BY d) AS running FROM f WHERE tail_key <> 'NUNKNOWN'),
+a AS (SELECT tail_key, sum(mrl_row) AS mrl, min(d) FILTER (WHERE running > 900000) AS crossed_on,
+        coalesce(sum(mrl_row) FILTER (WHERE d >= last - 29), 0.0) AS burn_30 FROM r GROUP BY tail_key)
+SELECT tail_key, mrl, crossed_on, burn_30,
+  CASE WHEN crossed_on IS NOT NULL THEN 0.0 WHEN burn_30 > 0 THEN 30 * (900000 - mrl) / burn_30 END AS days_left
+FROM a"""
+
+LIABILITY_REVISION_HISTORY = f"""WITH {PRICED},
+t AS (SELECT archive, max(landed_at) AS landed_at FROM landing_files GROUP BY archive),
+m AS (SELECT date_trunc('month', FlightDate::DATE)::DATE AS month, l.archive, count(*)::BIGINT AS flights, sum(mrl_row) AS added_mrl
+      FROM p LEFT JOIN landing_files l ON p.source_file = l.member_path GROUP BY 1, 2),
+o AS (SELECT m.*, t.landed_at, row_number() OVER (
+        PARTITION BY month ORDER BY m.archive IS NULL, t.landed_at, m.archive) AS revision
+      FROM m LEFT JOIN t ON m.archive = t.archive)
+SELECT month, archive, landed_at, revision::INTEGER AS revision, flights, added_mrl,
+  sum(added_mrl) OVER (PARTITION BY month ORDER BY revision) AS known_mrl
+FROM o"""
+
+REGISTRATION_GAP_EXPOSURE = f"""WITH {PRICED},
+c AS (SELECT {_key('n_number')} AS k, TRY_STRPTIME({_strip('cert_issue_date')}, '%Y%m%d')::DATE AS a,
+        TRY_STRPTIME({_strip('expiration_date')}, '%Y%m%d')::DATE AS b FROM aircraft_master),
+f AS (SELECT tail_key, FlightDate::DATE AS d, mrl_row, is_canc,
+        NOT EXISTS (SELECT 1 FROM c WHERE k = tail_key AND coalesce(a <= FlightDate::DATE, true)
+                    AND coalesce(FlightDate::DATE <= b, true)) AND NOT is_canc AS bare
+      FROM p WHERE tail_key <> 'NUNKNOWN' AND tail_key IN (SELECT k FROM c))
+SELECT tail_key, count(*) FILTER (WHERE NOT is_canc)::BIGINT AS flights, count(*) FILTER (WHERE bare)::BIGINT AS uncovered_flights,
+  coalesce(sum(mrl_row) FILTER (WHERE bare), 0.0) AS uncovered_mrl,
+  min(d) FILTER (WHERE bare) AS first_uncovered, max(d) FILTER (WHERE bare) AS last_uncovered
+FROM f GROUP BY tail_key"""
+
+
+def _link(name: str, values: str, keys: str) -> str:
+    return f"""SELECT '{name}' AS link, count(*)::BIGINT AS rows, count(*) FILTER (WHERE n IS NULL)::BIGINT AS unmatched,
+  count(*) FILTER (WHERE n > 1)::BIGINT AS multiplied, coalesce(sum(n), 0)::BIGINT AS linked_rows
+FROM ({values}) t(v) LEFT JOIN (SELECT k, count(*) AS n FROM ({keys}) s(k) GROUP BY k) ON v = k"""
+
+
+_AIRPORT_CODES = f"WITH {_LABELS} SELECT AirportCode FROM (SELECT DISTINCT * FROM l)"
+_AIRCRAFT = f"SELECT n_number FROM ({AIRCRAFT_DIMENSION})"
+_GHOSTS = f"SELECT Ghost_Tail_Number FROM ({GHOST_AIRCRAFT_AUDIT})"
+_TAILS = f"SELECT {_tail('Tail_Number')} FROM flight_records"
+
+STAR_LINK_CHECK = "\nUNION ALL\n".join(
+    [
+        _link("airline", "SELECT Reporting_Airline FROM flight_records", f"SELECT Reporting_Airline FROM ({AIRLINE_DIMENSION})"),
+        _link("origin", "SELECT Origin FROM flight_records", _AIRPORT_CODES),
+        _link("destination", "SELECT Dest FROM flight_records", _AIRPORT_CODES),
+        _link("aircraft", _TAILS, _AIRCRAFT),
+        _link("ghost", _TAILS, _GHOSTS),
+        _link("fleet", _TAILS, f"{_AIRCRAFT} UNION ALL {_GHOSTS}"),
+        _link("delay", f"SELECT Flight_ID FROM ({DELAY_FACT_TABLE})", f"SELECT Flight_ID FROM ({FLIGHT_FACT_TABLE})"),
+    ]
+)
+
 # Query name -> reference SQL, for every measure that has an exact answer.
 REFERENCE_SQL = {
     "asset_rollup": ASSET_ROLLUP,
@@ -620,6 +676,10 @@ REFERENCE_SQL = {
     "flight_fact_table": FLIGHT_FACT_TABLE,
     "delay_fact_table": DELAY_FACT_TABLE,
     "star_view": STAR_VIEW,
+    "star_link_check": STAR_LINK_CHECK,
+    "overhaul_schedule": OVERHAUL_SCHEDULE,
+    "liability_revision_history": LIABILITY_REVISION_HISTORY,
+    "registration_gap_exposure": REGISTRATION_GAP_EXPOSURE,
 }
 
 # A refresh after the last arrival publishes the same flight fact as a batch build.

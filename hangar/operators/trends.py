@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangar.functions import DEFAULT_RATES, Rates, cost_from_minutes, liability_from_totals, strict_date
+from hangar.operators.assets import DEFAULT_THRESHOLD
 from hangar.operators.flights import is_asset_flight
 from hangar.operators.ordering import materialize
 from hangar.operators.scalars import with_scalars
@@ -268,3 +269,80 @@ def reserve_exhaustion_forecast(
         .when(F.col("_k").isNotNull(), F.date_add(F.col("last"), F.col("_k").cast("int")))
         .alias("exhaustion_date"),
     )
+
+
+def overhaul_schedule(
+    priced: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    rates: Rates = DEFAULT_RATES,
+    burn_days: int = BURN_WINDOW_DAYS,
+) -> DataFrame:
+    """Per asset, when its liability passed ``threshold`` or how many days are left until it does.
+
+    ``crossed_on`` is the first date by whose end the asset's liability is
+    above the threshold. ``burn_30`` is the liability of the last
+    ``burn_days`` days up to the latest flight date of the whole fleet;
+    ``days_left`` assumes that it goes on at that rate and is NULL where
+    nothing is burnt. Flights are rolled up to days before any ordering.
+    """
+    daily = materialize(
+        _dated(priced)
+        .groupBy("tail_key", "_date")
+        .agg(F.sum("air_minutes").alias("_m"), F.sum("cycles").alias("_c"))
+    )
+    latest = daily.agg(F.max("_date").alias("_last"))
+    so_far = Window.partitionBy("tail_key").orderBy("_date")
+    running = liability_from_totals(F.sum("_m").over(so_far), F.sum("_c").over(so_far), rates)
+    recent = F.col("_date") > F.date_sub("_last", burn_days)
+    summed = lambda c: F.coalesce(F.sum(F.when(recent, F.col(c))), F.lit(0))
+    assets = (
+        with_scalars(daily.where(is_asset_flight()).withColumn("_running", running), latest)
+        .groupBy("tail_key")
+        .agg(
+            liability_from_totals(F.sum("_m"), F.sum("_c"), rates).alias("mrl"),
+            F.min(F.when(F.col("_running") > threshold, F.col("_date"))).alias("crossed_on"),
+            liability_from_totals(summed("_m"), summed("_c"), rates).alias("burn_30"),
+        )
+    )
+    left = F.when(F.col("burn_30") > 0, burn_days * (F.lit(float(threshold)) - F.col("mrl")) / F.col("burn_30"))
+    return assets.select(
+        "tail_key", "mrl", "crossed_on", "burn_30",
+        F.when(F.col("crossed_on").isNotNull(), F.lit(0.0)).otherwise(left).alias("days_left"),
+    )
+
+
+def liability_revisions(
+    priced: DataFrame, landing_files: DataFrame, rates: Rates = DEFAULT_RATES
+) -> DataFrame:
+    """How each landed archive changed the liability known for each month.
+
+    One row per month and archive with flights in it, numbered in the order
+    in which the archives landed. Flights of unlisted files have a NULL
+    archive and come last.
+    """
+    # Per file first: the listing then meets a few rows per file, not flights.
+    per_file = (
+        _dated(priced)
+        .groupBy(F.trunc("_date", "month").alias("month"), "source_file")
+        .agg(F.count("*").alias("_n"), F.sum("air_minutes").alias("_m"), F.sum("cycles").alias("_c"))
+    )
+    members = landing_files.select(F.col("member_path").alias("source_file"), "archive").distinct()
+    landed = landing_files.groupBy("archive").agg(F.max("landed_at").alias("landed_at"))
+    monthly = (
+        per_file.join(members, "source_file", "left")
+        .groupBy("month", "archive")
+        .agg(*[F.sum(c).alias(c) for c in ("_n", "_m", "_c")])
+        .join(landed, "archive", "left")
+    )
+    order = Window.partitionBy("month").orderBy(
+        F.col("archive").isNull(), F.col("landed_at").asc_nulls_last(), "archive"
+    )
+    return monthly.select(
+        "month",
+        "archive",
+        "landed_at",
+        F.row_number().over(order).alias("revision"),
+        F.col("_n").alias("flights"),
+        liability_from_totals(F.col("_m"), F.col("_c"), rates).alias("added_mrl"),
+        liability_from_totals(F.sum("_m").over(order), F.sum("_c").over(order), rates).alias("known_mrl"),
+    )

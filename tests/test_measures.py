@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import datetime as dt
 
 from hangar.operators import assets as A
 from hangar.operators import audit as R
 from hangar.operators import carriers as C
+from hangar.operators import star as S
+from hangar.operators import trends as TR
 from hangar.operators.flights import price_flights
 from hangar.operators.quality import flight_pricing
 from rows import flight, flights_df, master_df, models_df
@@ -128,8 +131,6 @@ def test_delay_decomposition_shares(spark):
 
 
 def test_delay_rows_point_to_their_flights(spark):
-    from hangar.operators import star as S
-
     silver = S.silver_flights(flights_df(spark))
     delays = S.delay_fact(silver)
     joined = delays.join(silver, "Flight_ID")
@@ -165,8 +166,6 @@ def test_health_target_uses_least_rank(spark):
 
 
 def test_controllable_causes_and_grain_are_parameters(spark):
-    from hangar.operators import trends as TR
-
     p = price_flights(flights_df(spark))
     both = C.controllability_ratio(p, controllable=("carrier_delay", "nas_delay")).first()
     assert both.controllable_cost == 75.0 * (31 + 18)
@@ -206,3 +205,42 @@ def test_monthly_trend_covers_every_year(spark):
     assert trend["2031-12-01"] == (0.0, 0, 860.0)
     used = {str(r.month): (r.flights, r.air_hours, r.days_flown) for r in asset_month_utilisation(priced).collect()}
     assert used == {"2030-12-01": (1, 1.0, 1), "2031-01-01": (2, 1.0, 1)}
+
+
+def test_overhaul_dates_and_days_left(spark):
+    rows = [
+        flight("N1", "60", "0", None, date="2031-01-01"), flight("N1", "60", "0", None, date="2031-01-03"),
+        flight("N2", "60", "0", None, date="2031-02-20"), flight("N3", "60", "0", None, date="2031-01-02"),
+        flight(None, "60", "0", None, date="2031-03-01"),
+    ]
+    found = {r.tail_key: r for r in TR.overhaul_schedule(price_flights(flights_df(spark, rows)), threshold=500).collect()}
+    assert (str(found["N1"].crossed_on), found["N1"].burn_30, found["N1"].days_left) == ("2031-01-03", 0.0, 0.0)
+    assert (found["N2"].crossed_on, found["N2"].burn_30, found["N2"].days_left) == (None, 430.0, 30 * 70 / 430)
+    assert (found["N3"].crossed_on, found["N3"].burn_30, found["N3"].days_left) == (None, 0.0, None)
+    assert len(found) == 3
+
+
+def test_flights_outside_their_certificates(spark):
+    rows = [flight("N1", "60", "0", None, date=f"2031-01-0{k}") for k in (1, 2, 3, 4)]
+    rows += [flight("N1", "60", "1", None, date="2031-01-05"), flight("N2", "60", "0", None), flight("N9", "60", "0", None)]
+    lines = [("1", "20310102", "20310102 "), ("N1", "20310104", "20310231"), ("2", " ", None)]
+    master = spark.createDataFrame(lines, "n_number string, cert_issue_date string, expiration_date string")
+    found = {r.tail_key: tuple(r)[1:] for r in R.registration_gaps(price_flights(flights_df(spark, rows)), master).collect()}
+    day = lambda k: dt.date(2031, 1, k)
+    assert found == {"N1": (4, 2, 860.0, day(1), day(3)), "N2": (1, 0, 0.0, None, None)}
+
+
+def test_revisions_follow_the_landings(spark):
+    rows = [flight("N1", "60", "0", None, source=s) for s in ("b.zip/1", "a.zip/1", "a.zip/2", "c.zip/1")]
+    landed = [("a.zip/1", "a.zip", 5), ("a.zip/2", "a.zip", 9), ("b.zip/1", "b.zip", 7)]
+    files = spark.createDataFrame(landed, "member_path string, archive string, landed_at long")
+    found = TR.liability_revisions(price_flights(flights_df(spark, rows)), files).orderBy("revision").collect()
+    assert [(r.archive, r.flights, r.added_mrl, r.known_mrl) for r in found] == [
+        ("b.zip", 1, 430.0, 430.0), ("a.zip", 2, 860.0, 1290.0), (None, 1, 430.0, 1720.0)
+    ]
+
+
+def test_links_that_lose_or_multiply_rows(spark):
+    table = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "v string")
+    keys = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
+    assert tuple(S.check_links({"link": (table, "v", keys, "k")}).first()) == ("link", 5, 2, 2, 5)

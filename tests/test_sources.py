@@ -91,3 +91,22 @@ def test_registry_headers_as_published(spark, scratch):
     _write(os.path.join(scratch, "models.txt"), "CODE,MFR,MODEL,NO-SEATS\n0000001,ACME,A-1,080\n")
     row = load_registry(spark, os.path.join(scratch, "master.txt"), os.path.join(scratch, "models.txt")).first()
     assert (row.n_number, row.year_mfr, row.model, row.no_seats) == ("1 ", "2001", "A-1", "080")
+
+
+def test_archive_landed_again_replaces_its_lines(spark, scratch):
+    from hangar.streaming.reissues import load_landed_archives, read_landed_archives
+
+    landing, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    os.makedirs(landing)
+    lines = lambda: sorted((r.source_file, r.FlightDate) for r in read_landed_archives(spark, bronze).collect())
+    _zip(os.path.join(landing, "a.zip"), {"1.csv": "FlightDate\nx\nx\n", "2.csv": "FlightDate\ny\n"})
+    _zip(os.path.join(landing, "b.zip"), {"1.csv": "FlightDate\nz\n"})
+    assert load_landed_archives(spark, landing, bronze) == 2
+    assert lines() == [("a.zip/1.csv", "x"), ("a.zip/1.csv", "x"), ("a.zip/2.csv", "y"), ("b.zip/1.csv", "z")]
+    _zip(os.path.join(landing, "a.zip"), {"1.csv": "FlightDate\ncorrected\n"})
+    assert load_landed_archives(spark, landing, bronze) == 1
+    assert lines() == [("a.zip/1.csv", "corrected"), ("b.zip/1.csv", "z")]
+    assert load_landed_archives(spark, landing, bronze) == 0
+    _zip(os.path.join(landing, "b.zip"), {"1.csv": "FlightDate\n"})
+    assert load_landed_archives(spark, landing, bronze) == 1
+    assert lines() == [("a.zip/1.csv", "corrected")]
