@@ -31,9 +31,9 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, columns unchanged."""
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, columns unchanged; a null one can be, too."""
     wanted = ids.select(F.col("doc_id").alias("_wanted_doc_id"))
-    return docs.join(wanted, docs["doc_id"] == wanted["_wanted_doc_id"], "left_semi")
+    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_wanted_doc_id"]), "left_semi")
 
 
 def number_rows(

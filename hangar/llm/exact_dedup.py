@@ -44,7 +44,7 @@ def find_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     among equal texts), ``group_size``, ``kept`` and ``text_sha256`` of the
     text with white-space runs made single spaces. Null texts are empty
     texts and equal to each other. Where rows repeat both doc_id and text,
-    exactly one of them is kept. An empty table gives an empty result.
+    exactly one of them is kept. A null doc_id counts as the largest. An empty table gives an empty result.
     """
     text = normal_text()
     digests = stored(
@@ -58,7 +58,7 @@ def find_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     )
     runs = (digests.agg(F.max("run")).first()[0] or 0) + 1
     entries = digests.select(
-        "run", "digest", "n_bytes", F.struct("doc_id", "row").alias("first"), F.lit(1).alias("copies")
+        "run", "digest", "n_bytes", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("first"), F.lit(1).alias("copies")
     )
     merged = merge_runs(entries.withColumn("run", F.floor(F.col("run") / fan_in)), -(-runs // fan_in), fan_in)
     return digests.join(merged, ["digest", "n_bytes"]).select(
@@ -77,7 +77,7 @@ def drop_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     )
     marked = docs.withColumn("_digest", F.sha2(normal_text(), 256))
     found = marked.join(
-        kept, (F.col("doc_id") == F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")), "left_semi"
+        kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")), "left_semi"
     )
     # Rows that repeat both doc_id and text all match; the join has already sorted them together.
     return found.dropDuplicates(["doc_id", "_digest"]).drop("_digest")

@@ -29,7 +29,7 @@ def fingerprints(texts: DataFrame, keys: list[str], dealt: bool = False) -> Data
 
     ``dealt`` says that the rows are already partitioned by some of ``keys``.
     Null, empty and blank texts have the fingerprint of a single empty word.
-    Rows with equal keys count as one text. Keys must not be null.
+    Rows with equal keys count as one text; null keys are equal.
     """
     rows = texts.select(*keys, whole_text().alias("text"))
     if not dealt:

@@ -195,7 +195,7 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     )
     columns = [F.col(f"`{name}`") for name in docs.columns]
     return (
-        docs.join(copies, docs["doc_id"] == copies["_mixed_id"])
+        docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"]))
         .select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_copy"))
         .select(*columns)
     )

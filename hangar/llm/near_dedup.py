@@ -157,6 +157,7 @@ def group_near_copies(docs: DataFrame, words: int = 4, percent: int = 80) -> Dat
     ``component_id`` (smallest doc_id that links lead to, itself included)
     and ``kept`` (whether that is its own). Null, empty and blank texts have
     no shingles and no links. Rows that repeat a doc_id count as linked.
+    Rows without one can't be named by a link: they have no component and are kept.
     """
     sketches = stored(
         docs.select("doc_id", whole_text().alias("text")).mapInArrow(
@@ -164,7 +165,7 @@ def group_near_copies(docs: DataFrame, words: int = 4, percent: int = 80) -> Dat
         )
     )
     classes = stored(
-        sketches.where("n_shingles > 0").groupBy("set_id").agg(
+        sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
             F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")
         )
     )
@@ -178,12 +179,13 @@ def group_near_copies(docs: DataFrame, words: int = 4, percent: int = 80) -> Dat
     more = stored(rest_of_buckets(shared, parts, sets, percent))
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id"))
     return sketches.join(classes.select("set_id", "id"), "set_id", "left").join(
         parts.select(F.col("node").alias("id"), "component"), "id", "left"
     ).select(
         "doc_id", "n_shingles",
-        F.coalesce("component", "id", "doc_id").alias("component_id"),
-        (F.col("doc_id") == F.coalesce("component", "id", "doc_id")).alias("kept"),
+        component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
     )
 
 

@@ -34,6 +34,7 @@ from hangar.llm.text_arrays import SubstringHashes, mix, text_blocks
 
 KEY, PART = 24, 8
 _PLACE = np.uint64((1 << 30) - 1)
+UNNAMED = -(2**63)  # stands for a null doc_id
 ROWS = "digit long, rest long, doc_id long, start int, n int, lead int, known boolean"
 FOUND = "digit long, doc_id long, start int, n int, lead int, open boolean"
 
@@ -208,9 +209,9 @@ def cut_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     they came. Returns one row per input row: ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (unbroken removed stretches) and
     ``kept_sha256`` of the remaining bytes. Null texts are empty. Rows that
-    repeat a doc_id count as one document.
+    repeat a doc_id count as one document. A null doc_id is the smallest.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select(F.coalesce("doc_id", F.lit(UNNAMED)).alias("doc_id"), whole_text().alias("text"))
     in_order = lambda df: df.repartition("digit").sortWithinPartitions("digit", "rest", "doc_id", "start")
     found = in_order(texts.mapInArrow(lambda b: all_runs(b, width), ROWS)).mapInArrow(settle_sorted, FOUND)
     # All joins with the texts are outer ones, so that they read the same shuffle of them.
@@ -224,4 +225,4 @@ def cut_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     return dealt.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         lambda b: cut(b, width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    )
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(UNNAMED)))

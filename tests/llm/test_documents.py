@@ -81,6 +81,19 @@ def test_mix_meets_its_targets(documents, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_a_document_without_an_id_is_not_lost(spark):
+    """Made-up texts; the one without an id is also the only one of its kind."""
+    text = lambda tag: " ".join(f"{tag}{k}" for k in range(60))
+    rows = [(None, text("a"), None), (1, text("b"), None), (2, text("b"), None), (3, text("b") + " end", None), (4, None, None), (None, text("a"), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    ids = lambda df: sorted((r.doc_id or 0) for r in df.collect())
+    left = exact_dedup.drop_copies(docs)
+    assert ids(left) == [0, 1, 3, 4]
+    assert ids(near_dedup.drop_near_copies(left)) == [0, 1, 4]
+    assert 0 in ids(mixing.repeat_documents(docs, share=2.0)) and 0 in ids(packing.pack_documents(docs))
+    assert {r.doc_id: r.n_removed > 0 for r in repeated_text.cut_repeats(docs).collect()} == {None: False, 1: False, 2: True, 3: True, 4: False}
+
+
 def test_boundaries_are_the_best_ones():
     lengths, counts = np.array([1, 2, 5, 6, 9, 10]), np.array([5, 1, 3, 3, 1, 4])
     cost = lambda bounds: sum(n * min(b for b in bounds if b >= k) for k, n in zip(lengths, counts))
