@@ -23,6 +23,7 @@ from hangar.operators import quality as Q
 from hangar.operators import star as S
 from hangar.operators import trends as TR
 from hangar.operators.flights import price_flights
+from hangar.operators.ordering import materialize
 from hangar.sources.tables import RAW_COLUMNS, path_exists, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -167,12 +168,11 @@ def silver_run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def liability_by_model(spark: SparkSession, folder: str) -> DataFrame:
-    p = priced(spark, folder)
+    rollup = materialize(assets(spark, folder))
     dim = R.aircraft_dimension(
-        R.enrich_registry(master(spark, folder), models(spark, folder)),
-        R.active_fleet(p),
+        R.enrich_registry(master(spark, folder), models(spark, folder)), R.active_fleet(rollup)
     )
-    return R.liability_by_model(A.asset_rollup(p), dim)
+    return R.liability_by_model(rollup, dim)
 
 
 # Time
@@ -256,9 +256,7 @@ def ghost_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ghost_flights_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
-    p = priced(spark, folder)
-    ghosts = R.ghost_aircraft(R.active_fleet(p), registered_keys(spark, folder))
-    return R.ghost_flights_by_carrier(p, ghosts)
+    return R.ghost_flights_by_carrier(priced(spark, folder), registered_keys(spark, folder))
 
 
 def registration_gap_exposure(spark: SparkSession, folder: str) -> DataFrame:

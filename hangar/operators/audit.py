@@ -169,11 +169,11 @@ def ghost_exposure(priced: DataFrame, registered: DataFrame) -> DataFrame:
     )
 
 
-def ghost_flights_by_carrier(priced: DataFrame, ghosts: DataFrame) -> DataFrame:
+def ghost_flights_by_carrier(priced: DataFrame, registered: DataFrame) -> DataFrame:
     """Per carrier: ghost aircraft flown, ghost flights and their MRL.
 
     Flights are first rolled up per (carrier, key), which absorbs heavily
-    flown aircraft before the join with the ghost list.
+    flown aircraft before the registered ones are taken out.
     """
     per = priced.where(F.col("tail_key").isNotNull()).groupBy(
         "Reporting_Airline", "tail_key"
@@ -182,9 +182,7 @@ def ghost_flights_by_carrier(priced: DataFrame, ghosts: DataFrame) -> DataFrame:
         F.sum("air_minutes").cast("bigint").alias("_minutes"),
         F.sum("cycles").cast("bigint").alias("_cycles"),
     )
-    g = ghosts.select(F.col("Ghost_Tail_Number").alias("tail_key"))
-    hit = per.join(g, "tail_key", "left_semi")
-    agg = hit.groupBy("Reporting_Airline").agg(
+    agg = per.join(registered, "tail_key", "left_anti").groupBy("Reporting_Airline").agg(
         F.count("*").alias("ghost_aircraft"),
         F.sum("_flights").alias("ghost_flights"),
         F.sum("_minutes").alias("_minutes"),

@@ -21,7 +21,6 @@ from hangar.functions import (
     strict_date,
 )
 from hangar.operators.assets import DEFAULT_THRESHOLD, at_risk, carrier_risk
-from hangar.operators.audit import active_fleet
 from hangar.operators.flights import CAUSE_COLUMNS, is_asset_flight, is_cancelled, is_completed
 from hangar.operators.ordering import materialize
 from hangar.operators.scalars import with_scalars
@@ -310,12 +309,18 @@ def _airports(priced: DataFrame) -> DataFrame:
 
 
 def _fleet_counts(priced: DataFrame, registered: DataFrame) -> DataFrame:
-    """One row: registered aircraft flown, carriers and airports."""
-    reg = active_fleet(priced).join(registered, "tail_key", "left_semi").agg(
-        F.count("*").alias("registered_aircraft")
+    """One row: registered aircraft flown and airports, from one pass over the flights."""
+    value = lambda kind, c: F.struct(F.lit(kind).alias("kind"), F.col(c).alias("tail_key"))
+    values = (
+        priced.select(F.inline(F.array(value("aircraft", "tail_key"), value("airport", "Origin"), value("airport", "Dest"))))
+        .where(F.col("tail_key").isNotNull())
+        .distinct()
+    )
+    airport = F.col("kind") == "airport"
+    return values.join(registered.withColumn("_known", F.lit(True)), "tail_key", "left").agg(
+        F.count_if(~airport & F.col("_known").isNotNull()).alias("registered_aircraft"),
+        F.count_if(airport).alias("airports"),
     )
-    carriers = priced.agg(F.count_distinct(CARRIER).alias("carriers"))
-    return with_scalars(with_scalars(reg, carriers), _airports(priced))
 
 
 def fleet_summary(
@@ -333,12 +338,13 @@ def fleet_summary(
         totals = priced.agg(
             _mrl(rates).alias("Total_MRL"),
             cost_from_minutes(F.sum("delay_minutes"), rates).alias("Total_Delay_Cost"),
+            F.count_distinct(CARRIER).alias("Carriers"),
         )
         return with_scalars(totals, _fleet_counts(priced, registered)).select(
             "Total_MRL",
             "Total_Delay_Cost",
             F.col("registered_aircraft").alias("Registered_Aircraft"),
-            F.col("carriers").alias("Carriers"),
+            "Carriers",
             F.col("airports").alias("Airports"),
         )
     totals = priced.groupBy(*by).agg(
