@@ -167,10 +167,14 @@ def score_words(batches: Iterator[pa.RecordBatch], pieces: Pieces, totals: Total
         words, c = batch.column(0).to_pylist(), batch.column(1).to_numpy()
         each = np.array(batch.column(2).to_pylist(), float).reshape(len(words), -1)
         ends_at, first, last = lattice(words, pieces)
-        spelled = np.exp(forward(ends_at, first, last, pieces.weights)[last])
-        spelled[[w == "" for w in words]] = 1 / (totals.v + 1)
-        overall = (c + (totals.v + 1) * np.maximum(spelled, 1e-300)) / (totals.n + totals.v + 1)
-        model = np.log10((each + (totals.each_v + 1) * overall[:, None]) / (totals.each_n + totals.each_v + 1))
+        # Kept as logarithms: a long unseen word's probability is far below the smallest double.
+        spelled = forward(ends_at, first, last, pieces.weights)[last]
+        spelled[[w == "" for w in words]] = -np.log(totals.v + 1)
+        with np.errstate(divide="ignore"):
+            seen, seen_each = np.log(c), np.log(each)
+        overall = np.logaddexp(seen, np.log(totals.v + 1) + spelled) - np.log(totals.n + totals.v + 1)
+        model = np.logaddexp(seen_each, np.log(totals.each_v + 1) + overall[:, None]) - np.log(totals.each_n + totals.each_v + 1)
+        model /= np.log(10)
         yield pa.RecordBatch.from_arrays(
             [pa.array(hash_strings([w.encode() for w in words]).view(np.int64)), pa.array((c > 0).astype(np.int64)),
              pa.array(np.log10((c + 1) / (totals.n + totals.v + 1))), pa.array(list(model), pa.list_(pa.float64()))],

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hangar.llm import exact_dedup, fingerprints, likelihood, licenses, mixing, near_dedup, packing, quality, repeated_text
@@ -167,6 +168,16 @@ def test_lattice_sums_over_all_segmentations():
     assert math.isclose(uses @ np.ones(5), 2 * 0.3 * 0.25 / found[0] + 3 * 0.006 / found[0] + 2 * 0.015 / found[0] + (2 * 0.06 + 0.15) / found[1])
 
 
+def test_long_unseen_words_pay_for_their_length():
+    strings = [likelihood.START.encode(), *(bytes([b]) for b in range(256))]
+    hashes = likelihood.hash_strings(strings)
+    pieces = likelihood.Pieces(np.sort(hashes), np.full(257, -math.log(257)), 3, np.ones(1 << 20, bool))
+    words = pa.RecordBatch.from_arrays([pa.array(["z" * 200, "z" * 4000]), pa.array([0, 0]), pa.array([[0], [0]])], ["word", "c", "each"])
+    totals = likelihood.Totals(50, 9, np.array([50.0]), np.array([9.0]))
+    short, long = (m[0] for m in next(likelihood.score_words(iter([words]), pieces, totals)).column(3).to_pylist())
+    assert math.isclose(short - long, 3800 * math.log10(257), rel_tol=1e-9)
+
+
 def test_fingerprints_feel_order_and_repetition(spark):
     words = [f"w{k}" for k in range(400)]
     moved = words[200:] + words[:200]
