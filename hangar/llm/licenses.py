@@ -80,32 +80,36 @@ def needed_terms(vectors: list[tuple[str, int, str, float]], least: float) -> li
     return sorted(needed)
 
 
-def own_licenses(files: DataFrame, templates: dict[str, list[str]], least: float) -> DataFrame:
-    """(path, license, cosine) of the best notice of each file that has one."""
-    spark = files.sparkSession
+def own_licenses(rows: DataFrame, templates: dict[str, list[str]], least: float) -> DataFrame:
+    """(_row, license, cosine) of the best of each row's ``_notices``, for rows that have one."""
+    spark = rows.sparkSession
     vectors, rarity = template_vectors(templates)
-    needed = rf"\b({'|'.join(needed_terms(vectors, least))})\b"
-    # A line or sentence at a time, so that a notice stands out in a long text.
-    sentences = F.split(F.lower(whole_text()), r"\n|(?<=[.;])\s+")
-    notices = files.select("path", F.posexplode(F.filter(sentences, lambda s: s.rlike(needed))).alias("at", "notice"))
-    terms = notices.select("path", "at", F.explode(F.regexp_extract_all("notice", F.lit(TERM), F.lit(0))).alias("term"))
+    notices = rows.select("_row", F.posexplode("_notices").alias("at", "notice"))
+    terms = notices.select("_row", "at", F.explode(F.regexp_extract_all("notice", F.lit(TERM), F.lit(0))).alias("term"))
     terms = terms.where(~F.col("term").isin(STOP_WORDS))
-    counts = stored(terms.groupBy("path", "at", "term").agg(F.count("*").alias("n")))
+    counts = stored(terms.groupBy("_row", "at", "term").agg(F.count("*").alias("n")))
     known = spark.createDataFrame([(t, r) for t, r in rarity.items() if t], "term string, rarity double")
     weighted = counts.join(F.broadcast(known), "term", "left").withColumn(
         "weight", F.col("n") * F.coalesce("rarity", F.lit(rarity[""]))
     )
-    norms = weighted.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    norms = weighted.groupBy("_row", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     table = spark.createDataFrame(vectors, "license string, version int, term string, part double")
     cosines = (
         weighted.join(F.broadcast(table), "term")
-        .groupBy("path", "at", "license", "version").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
-        .join(norms, ["path", "at"])
-        .select("path", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("cosine"))
+        .groupBy("_row", "at", "license", "version").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
+        .join(norms, ["_row", "at"])
+        .select("_row", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("cosine"))
         .where(F.col("cosine") >= least)
     )
     best = F.min(F.struct((-F.col("cosine")).alias("order"), "license"))
-    return cosines.groupBy("path").agg(best.alias("best")).select("path", "best.license", (-F.col("best.order")).alias("cosine"))
+    return cosines.groupBy("_row").agg(best.alias("best")).select("_row", "best.license", (-F.col("best.order")).alias("cosine"))
+
+
+def possible_notices(text: Column, templates: dict[str, list[str]], least: float) -> Column:
+    """Lines and sentences of a text that may reach the cosine ``least`` with a template."""
+    needed = rf"\b({'|'.join(needed_terms(template_vectors(templates)[0], least))})\b"
+    # A line or sentence at a time, so that a notice stands out in a long text.
+    return F.filter(F.split(F.lower(text), r"\n|(?<=[.;])\s+"), lambda s: s.rlike(needed))
 
 
 def directory(path: Column) -> Column:
@@ -122,13 +126,21 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     licence files tie, the more alike one and then the first name in
     alphabetical order counts. Null paths lie at the top. The text is dropped.
     """
-    placed = files.withColumn("path", F.coalesce("path", F.lit("")))
-    own = stored(own_licenses(placed, templates or TEMPLATES, least))
-    holders = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(directory(F.col("path")).alias("above")).agg(
+    templates = templates or TEMPLATES
+    others = [F.col(f"`{c}`") for c in files.columns if c not in ("text", "license", "cosine", "inherited_from", "path")]
+    # Several files can have one path, so each row is a file of its own. The checkpoint fixes its number.
+    rows = stored(
+        files.select(
+            F.coalesce("path", F.lit("")).alias("path"), *others, F.monotonically_increasing_id().alias("_row"),
+            possible_notices(whole_text(), templates, least).alias("_notices"),
+        )
+    )
+    own = stored(own_licenses(rows, templates, least))
+    holders = rows.where(F.col("path").rlike(LICENSE_FILE)).select("_row", directory(F.col("path")).alias("above")).join(own, "_row").groupBy("above").agg(
         F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best")
     )
     parts = F.split("folder", "/")
-    folders = placed.select(directory(F.col("path")).alias("folder")).distinct()
+    folders = rows.select(directory(F.col("path")).alias("folder")).distinct()
     steps = folders.select(
         "folder",
         F.explode(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "/"))).alias("above"),
@@ -136,10 +148,9 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     nearest = steps.join(holders, "above").groupBy("folder").agg(
         F.max_by(F.struct("above", "best.license"), F.length("above")).alias("found")
     )
-    others = [F.col(f"`{c}`") for c in files.columns if c not in ("text", "license", "cosine", "inherited_from", "path")]
     return (
-        placed.select("path", *others, directory(F.col("path")).alias("_folder"))
-        .join(own.select("path", F.col("license").alias("_own"), F.col("cosine").alias("_cosine")), "path", "left")
+        rows.select("_row", "path", *others, directory(F.col("path")).alias("_folder"))
+        .join(own.select("_row", F.col("license").alias("_own"), F.col("cosine").alias("_cosine")), "_row", "left")
         .join(nearest.select(F.col("folder").alias("_folder"), "found"), "_folder", "left")
         .select(
             "path", *others, F.coalesce("_own", "found.license").alias("license"), F.col("_cosine").alias("cosine"),

@@ -213,3 +213,12 @@ def test_licenses_from_notices_and_folders(spark):
         "a/LICENSE": ("MIT", None), "a/b/c.py": ("MIT", "a"), "a/b/own.py": ("Apache-2.0", None), "a/b/d/COPYING": ("GPL-3.0", None),
         "a/b/d/e/f.c": ("GPL-3.0", "a/b/d"), "top.txt": (None, None), "": (None, None),
     }
+
+
+def test_files_of_one_path_have_their_own_licenses(spark):
+    rows = [
+        (1, None, "Released under the MIT License"), (2, None, "code"), (3, None, "Licensed under the Apache License, Version 2.0"),
+        (4, "a/x.py", "Released under the ISC License"), (5, "a/x.py", None),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "id int, path string, text string")).collect()
+    assert {r.id: r.license for r in found} == {1: "MIT", 2: None, 3: "Apache-2.0", 4: "ISC", 5: None}
