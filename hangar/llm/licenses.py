@@ -1,10 +1,11 @@
 """Licences of files, from their own notices or from the nearest directory above.
 
-Sentences of a file and whole licence files are compared with licence
-templates by the cosine of their TF-IDF vectors. A file without a notice
-takes the licence of the closest directory above it that holds a recognised
-licence file. Everything is DataFrame functions and joins; the templates are
-a small fixed table.
+Whole licence files and the comments of a file are compared with standard
+licence texts and headers, and single sentences with short notices, by the
+cosine of their TF-IDF vectors. A file without a notice takes the licence of
+the closest directory above it that holds a recognised licence file.
+Everything is DataFrame functions and joins; the templates are small fixed
+tables.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangar.llm.columns import stored, whole_text
+from hangar.llm.license_texts import standard_texts
 
 #: Notices and opening sentences by SPDX identifier.
 TEMPLATES = {
@@ -45,6 +47,11 @@ TEMPLATES = {
 STOP_WORDS = ["a", "and", "any", "by", "in", "into", "is", "of", "the", "this", "to", "under"]
 TERM = "[a-z0-9]+"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
+#: Comments with an end mark, and lines that are no line comment (nor blank).
+COMMENT = r'(?s)/\*.*?\*/|<!--.*?-->|""".*?"""'
+CODE_LINE = r"(?m)^[ \t]*+(?!#|//|--|;|%|\*|\r?$)[^\n]*+\n?"
+#: What a passage is, best evidence first; the first two are compared with standard texts, the last with notices.
+WHOLE, BLOCK, SENTENCE = 0, 1, 2
 
 
 def template_vectors(templates: dict[str, list[str]]) -> tuple[list[tuple[str, int, str, float]], dict[str, float]]:
@@ -80,36 +87,47 @@ def needed_terms(vectors: list[tuple[str, int, str, float]], least: float) -> li
     return sorted(needed)
 
 
-def own_licenses(rows: DataFrame, templates: dict[str, list[str]], least: float) -> DataFrame:
-    """(_row, license, cosine) of the best of each row's ``_notices``, for rows that have one."""
+def own_licenses(rows: DataFrame, standard: dict[str, list[str]], notices: dict[str, list[str]], least: float) -> DataFrame:
+    """(_row, license, cosine) of the best of each row's ``_passages``, for rows that have one."""
     spark = rows.sparkSession
-    vectors, rarity = template_vectors(templates)
-    notices = rows.select("_row", F.posexplode("_notices").alias("at", "notice"))
-    terms = notices.select("_row", "at", F.explode(F.regexp_extract_all("notice", F.lit(TERM), F.lit(0))).alias("term"))
+    sets = {False: template_vectors(standard), True: template_vectors(notices)}
+    passages = rows.select("_row", F.posexplode("_passages").alias("at", "passage")).select("_row", "at", "passage.kind", "passage.words")
+    terms = passages.select("_row", "at", "kind", F.explode(F.regexp_extract_all("words", F.lit(TERM), F.lit(0))).alias("term"))
     terms = terms.where(~F.col("term").isin(STOP_WORDS))
-    counts = stored(terms.groupBy("_row", "at", "term").agg(F.count("*").alias("n")))
-    known = spark.createDataFrame([(t, r) for t, r in rarity.items() if t], "term string, rarity double")
-    weighted = counts.join(F.broadcast(known), "term", "left").withColumn(
-        "weight", F.col("n") * F.coalesce("rarity", F.lit(rarity[""]))
-    )
+    counts = stored(terms.groupBy("_row", "at", "kind", "term").agg(F.count("*").alias("n"))).withColumn("short", F.col("kind") == SENTENCE)
+    known = spark.createDataFrame([(k, t, r) for k, (_, rarity) in sets.items() for t, r in rarity.items() if t], "short boolean, term string, rarity double")
+    unknown = F.when(F.col("short"), sets[True][1][""]).otherwise(sets[False][1][""])
+    weighted = counts.join(F.broadcast(known), ["short", "term"], "left").withColumn("weight", F.col("n") * F.coalesce("rarity", unknown))
     norms = weighted.groupBy("_row", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    table = spark.createDataFrame(vectors, "license string, version int, term string, part double")
+    table = spark.createDataFrame([(k, *v) for k, (vectors, _) in sets.items() for v in vectors], "short boolean, license string, version int, term string, part double")
     cosines = (
-        weighted.join(F.broadcast(table), "term")
-        .groupBy("_row", "at", "license", "version").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
+        weighted.join(F.broadcast(table), ["short", "term"])
+        .groupBy("_row", "at", "kind", "license", "version").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
         .join(norms, ["_row", "at"])
-        .select("_row", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("cosine"))
+        .select("_row", "kind", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("cosine"))
         .where(F.col("cosine") >= least)
     )
-    best = F.min(F.struct((-F.col("cosine")).alias("order"), "license"))
+    best = F.min(F.struct("kind", (-F.col("cosine")).alias("order"), "license"))
     return cosines.groupBy("_row").agg(best.alias("best")).select("_row", "best.license", (-F.col("best.order")).alias("cosine"))
 
 
-def possible_notices(text: Column, templates: dict[str, list[str]], least: float) -> Column:
-    """Lines and sentences of a text that may reach the cosine ``least`` with a template."""
-    needed = rf"\b({'|'.join(needed_terms(template_vectors(templates)[0], least))})\b"
-    # A line or sentence at a time, so that a notice stands out in a long text.
-    return F.filter(F.split(F.lower(text), r"\n|(?<=[.;])\s+"), lambda s: s.rlike(needed))
+def possible_passages(path: Column, text: Column, notices: dict[str, list[str]], least: float) -> Column:
+    """Passages of a text that may name its licence, as an array of (kind, words).
+
+    Comment marks and line breaks are no terms, so they need no removal.
+    """
+    needed = rf"\b({'|'.join(needed_terms(template_vectors(notices)[0], least))})\b"
+    lower = F.lower(text)
+    of_kind = lambda kind, found: F.transform(found, lambda s: F.struct(F.lit(kind).alias("kind"), s.alias("words")))
+    whole = F.when(path.rlike(LICENSE_FILE), F.array(lower)).otherwise(F.array().cast("array<string>"))
+    comments = F.concat(F.regexp_extract_all(lower, F.lit(COMMENT), F.lit(0)), F.split(lower, CODE_LINE))
+    # A line or sentence at a time, so that a notice stands out in a long text; and sentences that wrap over lines.
+    lines = F.filter(F.split(lower, r"\n|(?<=[.;])\s+"), lambda s: s.rlike(needed))
+    wrapped = F.filter(F.split(lower, r"(?<=\.)\s+|\n[^a-z0-9\n]*\n"), lambda s: s.contains("\n") & s.rlike(needed))
+    legal = lambda s: s.rlike("licen[sc]e|copyright|public domain")
+    return F.concat(
+        of_kind(WHOLE, whole), of_kind(BLOCK, F.filter(F.concat(comments, wrapped), legal)), of_kind(SENTENCE, F.concat(lines, wrapped))
+    )
 
 
 def directory(path: Column) -> Column:
@@ -125,17 +143,19 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     ``inherited_from``. Files without either have nulls. Where notices or
     licence files tie, the more alike one and then the first name in
     alphabetical order counts. Null paths lie at the top. The text is dropped.
+    ``templates`` are notices by licence that replace all built-in ones,
+    standard texts included.
     """
-    templates = templates or TEMPLATES
+    notices = templates or TEMPLATES
     others = [F.col(f"`{c}`") for c in files.columns if c not in ("text", "license", "cosine", "inherited_from", "path")]
     # Several files can have one path, so each row is a file of its own. The checkpoint fixes its number.
     rows = stored(
         files.select(
             F.coalesce("path", F.lit("")).alias("path"), *others, F.monotonically_increasing_id().alias("_row"),
-            possible_notices(whole_text(), templates, least).alias("_notices"),
+            possible_passages(F.coalesce("path", F.lit("")), whole_text(), notices, least).alias("_passages"),
         )
     )
-    own = stored(own_licenses(rows, templates, least))
+    own = stored(own_licenses(rows, {} if templates else standard_texts(), notices, least))
     holders = rows.where(F.col("path").rlike(LICENSE_FILE)).select("_row", directory(F.col("path")).alias("above")).join(own, "_row").groupBy("above").agg(
         F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best")
     )

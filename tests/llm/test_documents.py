@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hangar.llm import exact_dedup, fingerprints, likelihood, licenses, mixing, near_dedup, packing, quality, repeated_text
+from hangar.llm import exact_dedup, fingerprints, license_texts, likelihood, licenses, mixing, near_dedup, packing, quality, repeated_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -222,3 +223,22 @@ def test_files_of_one_path_have_their_own_licenses(spark):
     ]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "id int, path string, text string")).collect()
     assert {r.id: r.license for r in found} == {1: "MIT", 2: None, 3: "Apache-2.0", 4: "ISC", 5: None}
+
+
+def test_standard_texts_and_wrapped_notices(spark):
+    """The copyright holder and the files are made up for the test."""
+    texts = license_texts.standard_texts()
+    rows = [(name, f"{name}/LICENSE", own[0]) for name, own in texts.items()]
+    comment = lambda text, mark: "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, 60))
+    gnu = license_texts.GRANT + license_texts.NO_WARRANTY
+    for name, (title, version) in license_texts.GNU.items():
+        rows.append((name, f"x/{name}.c", f"/*\n{comment(gnu.format(name=title, version=version), ' *')}\n */\nint x;"))
+        rows.append((name, f"x/{name}.py", comment("Copyright 2020 A. Body. " + gnu.format(name=title, version=version), "#") + "\nx = 1"))
+    rows += [
+        ("Apache-2.0", "x/a.go", comment("Copyright 2020 A. Body. " + license_texts.APACHE, "//") + "\npackage a"),
+        ("BSD-3-Clause", "x/b.c", f"/* {texts['BSD-3-Clause'][0]} */\nint x;"),
+        ("AGPL-3.0", "x/c.txt", "You may use this work under version 3 of the\nGNU Affero General Public License."),
+        ("GPL-3.0", "x/d.txt", "Licensed under the GNU General Public License,\nversion 3."),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "want string, path string, text string")).collect()
+    assert [(r.path, r.license) for r in found if r.license != r.want] == []
