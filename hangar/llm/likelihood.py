@@ -224,26 +224,29 @@ def score_documents(
     training), ``train_tokens``, ``base_score`` (word counts plus one) and
     ``score`` (the lattice model). Null and empty texts consist of the end
     token. Each row is a text of its own, also where a doc_id is null or
-    occurs again.
+    occurs again. The ``languages`` most frequent languages (at least 1) have
+    word counts of their own, and all others have common ones.
     """
     pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     training = docs.where(~held_out())
     lang = F.coalesce("lang", F.lit(""))
-    # Languages beyond the most frequent ones only count towards the whole.
-    sizes = training.groupBy(lang.alias("lang")).count().orderBy(F.desc("count"), "lang").limit(languages).collect()
-    names = [r["lang"] for r in sizes] or [""]
+    sizes = training.groupBy(lang.alias("lang")).count().orderBy(F.desc("count"), "lang").limit(languages + 1).collect()
+    names = [r["lang"] for r in sizes[:languages]] or [""]
+    shares = [r["count"] for r in sizes[:languages]] or [1]
+    if len(sizes) > languages:  # the other languages share one more component
+        shares.append(training.count() - sum(shares))
     # A space after each word and none before the first: the empty string after the last space is the end.
     spaced = F.ltrim(F.regexp_replace(F.concat(F.translate(whole_text(), UPPER, SMALL), F.lit(" ")), SPACES, " "))
-    # Worked out once for each text: -1 if held out, else its language's place in ``names`` from 1 on, or 0.
-    place = F.coalesce(F.array_position(F.array(*[F.lit(n) for n in names]), lang), F.lit(0)).cast("int")
+    # Worked out once for each text: -1 if held out, else its language's place in ``names`` from 1 on, or the next one.
+    place = F.coalesce(F.nullif(F.array_position(F.array(*[F.lit(n) for n in names]), lang), F.lit(0)), F.lit(len(names) + 1)).cast("int")
     texts = docs.select(F.when(held_out(), -1).otherwise(place).alias("_kind"), F.split(spaced, " ").alias("_words"))
     words = stored(
         texts.select("_kind", F.explode("_words").alias("word")).groupBy("word").agg(
             F.count("*").alias("uses"), F.count(F.when(F.col("_kind") >= 0, 1)).alias("c"),
-            *[F.count(F.when(F.col("_kind") == k + 1, 1)).alias(f"c{k}") for k in range(len(names))],
+            *[F.count(F.when(F.col("_kind") == k + 1, 1)).alias(f"c{k}") for k in range(len(shares))],
         )
     )
-    columns = ["c", *[f"c{k}" for k in range(len(names))]]
+    columns = ["c", *[f"c{k}" for k in range(len(shares))]]
     sums = words.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns], *[F.count(F.when(F.col(c) > 0, 1)).alias(f"v_{c}") for c in columns]).first()
     totals = Totals(
         sums["c"], sums["v_c"], np.array([sums[c] for c in columns[1:]], float), np.array([sums[f"v_{c}"] for c in columns[1:]], float)
@@ -258,10 +261,10 @@ def score_documents(
     top = scored(words.where("word <> ''").orderBy(F.desc("uses"), "word").limit(frequent)).toPandas()
     hashes = top["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    values = np.column_stack([top["known"], top["base"], np.array(top["model"].tolist()).reshape(len(top), len(names))])[order]
+    values = np.column_stack([top["known"], top["base"], np.array(top["model"].tolist()).reshape(len(top), len(shares))])[order]
     hashes = hashes[order]
     # Every text ends, so only an empty table lacks this word.
-    end = scored(words.where("word = ''").limit(1)).first() or {"known": 0, "base": 0.0, "model": [0.0] * len(names)}
+    end = scored(words.where("word = ''").limit(1)).first() or {"known": 0, "base": 0.0, "model": [0.0] * len(shares)}
     # The checkpoint fixes each row's number for both of its uses.
     summed = stored(
         docs.select("doc_id", whole_text().alias("text")).mapInArrow(
@@ -272,13 +275,12 @@ def score_documents(
     others = summed.select("row", F.explode("others").alias("hash")).join(scored(words), "hash").select(
         F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"), "known", "base", "model", "row"
     )
-    each = [F.sum(F.col("model")[k]).alias(f"m{k}") for k in range(len(names))]
+    each = [F.sum(F.col("model")[k]).alias(f"m{k}") for k in range(len(shares))]
     summed = summed.drop("others").unionByName(others).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n"), F.sum("known").alias("known"), F.sum("base").alias("base"), *each
     )
     # The document's probability is the languages' average, weighted by their number of training texts.
-    documents = max(sum(r["count"] for r in sizes), 1)
-    logs = [F.col(f"m{k}") + float(end["model"][k] + np.log10((sizes[k]["count"] if sizes else 1) / documents)) for k in range(len(names))]
+    logs = [F.col(f"m{k}") + float(end["model"][k] + np.log10(shares[k] / sum(shares))) for k in range(len(shares))]
     most = F.greatest(*logs) if len(logs) > 1 else logs[0]
     mixed = most + F.log10(sum((F.pow(F.lit(10.0), x - most) for x in logs), F.lit(0.0)))
     return summed.select(

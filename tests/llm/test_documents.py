@@ -154,6 +154,13 @@ def test_likelihood_scores_each_row(spark):
     assert sorted((r.doc_id or 0, r.n_tokens) for r in found.collect()) == [(0, 1), (0, 3), (1, 2), (1, 3), (1, 3)]
 
 
+def test_languages_beyond_the_most_frequent_have_counts(spark):
+    rows = [(k, "ab cd ab" if k % 3 else "ef gh", "x" if k % 3 else "y") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    one, two = ({r.doc_id: r.score for r in likelihood.score_documents(docs, languages=n).collect()} for n in (1, 2))
+    assert all(math.isclose(one[k], two[k], rel_tol=1e-9) for k in two)
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = likelihood.Pieces(
         *(lambda h, w: (np.sort(h), w[np.argsort(h)]))(
