@@ -91,13 +91,14 @@ class SubstringHashes:
         return mix((self._sums[width:] - self._sums[:-width]) * self._down[:n])
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(block: Block, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and for each text the place of its first word.
 
-    The third array has one more entry than there are texts.
+    The third array has one more entry than there are texts. ``gaps`` tells
+    for each byte value whether it lies between words.
     """
     n = len(block.data)
-    space = IS_SPACE[block.data]
+    space = gaps[block.data]
     edge = np.zeros(n + 1, bool)
     edge[block.offsets] = True
     after = np.ones(n + 1, bool)  # a word may start at i: white space or another text precedes
