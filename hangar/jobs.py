@@ -11,6 +11,7 @@ shape.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,16 @@ from hangar.functions import strict_date
 from hangar.operators import assets as A
 from hangar.operators import audit as R
 from hangar.operators import carriers as C
+from hangar.operators import network as N
+from hangar.operators import periods as P
 from hangar.operators import quality as Q
+from hangar.operators import registrations as G
 from hangar.operators import star as S
 from hangar.operators import trends as TR
 from hangar.operators.flights import price_flights
 from hangar.operators.ordering import materialize
-from hangar.sources.tables import RAW_COLUMNS, path_exists, read_table, table_path
+from hangar.session import checkpoint_dir
+from hangar.sources.tables import RAW_COLUMNS, path_exists, read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -214,9 +219,53 @@ def liability_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return TR.liability_revisions(priced(spark, folder), read_table(spark, folder, "landing_files"))
 
 
+def flying_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return P.flying_spells(priced(spark, folder))
+
+
+def liability_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return P.liability_subtotals(priced(spark, folder))
+
+
+def period_fleet_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Aircraft and delay percentiles of every run of months, answered from one written summary per month."""
+    summaries = f"{checkpoint_dir(spark)}/monthly-summaries-{uuid.uuid4().hex}"
+    write_table(P.monthly_summaries(priced(spark, folder)), summaries)
+    return P.estimate_periods(spark.read.parquet(summaries))
+
+
+# Route network
+
+
+def missing_legs(spark: SparkSession, folder: str) -> DataFrame:
+    return N.missing_legs(priced(spark, folder))
+
+
+def fewest_legs(spark: SparkSession, folder: str) -> DataFrame:
+    return N.fewest_legs(priced(spark, folder))
+
+
+def station_delay_index(spark: SparkSession, folder: str) -> DataFrame:
+    return N.station_delay_index(priced(spark, folder))
+
+
 # Registry reconciliation
 
 
+def near_miss_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return G.near_misses(materialize(assets(spark, folder)), registered_keys(spark, folder))
+
+
+def registry_status_on_flight_day(spark: SparkSession, folder: str) -> DataFrame:
+    return G.status_on_flight_day(priced(spark, folder), read_table(spark, folder, "registry_extract"))
+
+
+def registry_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return G.compare_registries(
+        R.enrich_registry(master(spark, folder), models(spark, folder)), read_table(spark, folder, "registry_extract")
+    )
+
+
 def fleet_key_sets(spark: SparkSession, folder: str) -> DataFrame:
     return R.fleet_key_sets(R.active_fleet(priced(spark, folder)), registered_keys(spark, folder))
 

@@ -619,6 +619,71 @@ STAR_LINK_CHECK = "\nUNION ALL\n".join(
 )
 
 # Query name -> reference SQL, for every measure that has an exact answer.
+# Damerau-Levenshtein distance 1 is one character missing, extra, wrong, or two neighbours swapped.
+NEAR_MISS_REGISTRATIONS = f"""WITH {ASSETS}, {REGISTERED},
+ghosts AS (SELECT tail_key, flights FROM assets WHERE tail_key NOT IN (SELECT tail_key FROM reg)),
+near AS (SELECT g.tail_key, r.tail_key AS registered_key,
+    CASE WHEN length(g.tail_key) < length(r.tail_key) THEN 'missing' WHEN length(g.tail_key) > length(r.tail_key) THEN 'extra'
+      WHEN hamming(g.tail_key, r.tail_key) = 1 THEN 'wrong' ELSE 'swapped' END AS error
+  FROM ghosts g JOIN reg r ON r.tail_key <> 'N' AND damerau_levenshtein(g.tail_key, r.tail_key) = 1)
+SELECT g.tail_key, registered_key, error, flights,
+  CASE WHEN registered_key IS NOT NULL THEN registered_key IN (SELECT tail_key FROM assets) END AS registered_flown
+FROM ghosts g LEFT JOIN near USING (tail_key)"""
+
+REGISTRY_STATUS_ON_FLIGHT_DAY = f"""WITH {PRICED},
+e AS (SELECT {_key('Tail_Number')} AS k, status, updated_at FROM registry_extract)
+SELECT source_file, FlightDate::DATE AS FlightDate, tail_key, mrl_row AS MRL_Liability, r.status, r.updated_at
+FROM p LEFT JOIN LATERAL (SELECT status, updated_at FROM e WHERE k = tail_key AND updated_at::DATE <= FlightDate::DATE
+  ORDER BY updated_at DESC, status LIMIT 1) r ON true"""
+
+REGISTRY_SOURCE_COMPARISON = f"""WITH
+m AS (SELECT {_key('a.n_number')} AS k, nullif({_strip('mfr')}, '') AS mfr, nullif({_strip('model')}, '') AS model,
+    try_cast({_strip('no_seats')} AS INTEGER) AS seats, try_cast({_strip('year_mfr')} AS INTEGER) AS yr
+  FROM aircraft_master a LEFT JOIN aircraft_models c ON {_strip('a.mfr_mdl_code')} = {_strip('c.code')}),
+e AS (SELECT {_key('Tail_Number')} AS k, nullif({_strip('manufacturer')}, '') AS mfr, nullif({_strip('model')}, '') AS model,
+    seats, year_mfr AS yr FROM registry_extract),
+keys AS (SELECT k FROM m UNION SELECT k FROM e)
+SELECT k AS tail_key,
+  CASE WHEN k NOT IN (SELECT k FROM e WHERE k IS NOT NULL) THEN 'master' WHEN k NOT IN (SELECT k FROM m WHERE k IS NOT NULL) THEN 'extract' ELSE 'both' END AS found_in,
+  """ + ",\n  ".join(
+    f"CASE WHEN (SELECT count({c}) FROM m WHERE m.k = keys.k) > 0 AND (SELECT count({c}) FROM e WHERE e.k = keys.k) > 0 "
+    f"THEN (SELECT count(*) FROM m JOIN e ON m.k = e.k AND m.{c} = e.{c} WHERE m.k = keys.k) > 0 END AS same_{name}"
+    for c, name in (("mfr", "mfr"), ("model", "model"), ("seats", "seats"), ("yr", "year"))
+) + """
+FROM keys WHERE k IS NOT NULL AND k <> 'N'"""
+
+FLYING_SPELLS = f"""WITH {PRICED},
+d AS (SELECT tail_key, FlightDate::DATE AS d, count(*) AS n, sum(mrl_row) AS mrl FROM p
+      WHERE tail_key <> 'NUNKNOWN' AND NOT is_canc GROUP BY 1, 2),
+b AS (SELECT *, CASE WHEN d - lag(d) OVER w <= 7 THEN 0 ELSE 1 END AS fresh FROM d WINDOW w AS (PARTITION BY tail_key ORDER BY d)),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY tail_key ORDER BY d) AS spell FROM b),
+g AS (SELECT tail_key, min(d) AS first_date, max(d) AS last_date, sum(n)::BIGINT AS flights, sum(mrl) AS mrl FROM s GROUP BY tail_key, spell)
+SELECT *, (lead(first_date) OVER (PARTITION BY tail_key ORDER BY first_date) - last_date - 1)::INTEGER AS idle_days FROM g"""
+
+LIABILITY_SUBTOTALS = f"""WITH {PRICED},
+codes AS (SELECT code, min(state) AS state FROM (SELECT Origin AS code, OriginStateName AS state FROM flight_records
+  UNION ALL SELECT Dest, DestStateName FROM flight_records) GROUP BY code),
+f AS (SELECT p.*, state, date_trunc('month', FlightDate::DATE)::DATE AS month FROM p LEFT JOIN codes ON code = Origin)
+SELECT CASE grouping(Reporting_Airline, state, month) WHEN 0 THEN 'carrier+state+month' WHEN 1 THEN 'carrier+state'
+    WHEN 2 THEN 'carrier+month' WHEN 3 THEN 'carrier' WHEN 4 THEN 'state+month' WHEN 5 THEN 'state' WHEN 6 THEN 'month' ELSE 'all' END AS grouped_by,
+  Reporting_Airline, state, month, count(*)::BIGINT AS flights, sum(mrl_row) AS mrl, sum(cost_row) AS delay_cost,
+  count(DISTINCT CASE WHEN tail_key <> 'NUNKNOWN' THEN tail_key END)::BIGINT AS aircraft
+FROM f GROUP BY CUBE (Reporting_Airline, state, month)"""
+
+STATION_DELAY_INDEX = f"""WITH {PRICED},
+m AS (SELECT Origin, Reporting_Airline AS c, CASE WHEN cd > 0 THEN cd ELSE 0 END AS mins FROM p),
+r AS (SELECT c, sum(mins) / count(*) AS rate FROM m GROUP BY c)
+SELECT Origin, count(*)::BIGINT AS flights, sum(mins)::BIGINT AS delay_minutes, sum(rate) AS expected_minutes,
+  CASE WHEN sum(rate) > 0 THEN sum(mins) / sum(rate) END AS delay_index
+FROM m JOIN r ON m.c IS NOT DISTINCT FROM r.c GROUP BY Origin"""
+
+FEWEST_LEGS = f"""WITH RECURSIVE {PRICED},
+c AS (SELECT DISTINCT Origin AS o, Dest AS d FROM p WHERE NOT is_canc AND NOT coalesce(div = 1, false) AND Origin <> Dest),
+ports AS (SELECT Origin AS a FROM p UNION SELECT Dest FROM p),
+w AS (SELECT o, d, 1 AS legs FROM c UNION SELECT w.o, c.d, legs + 1 FROM w JOIN c ON w.d = c.o WHERE legs < 12)
+SELECT x.a AS "Origin", y.a AS "Dest", min(legs)::INTEGER AS legs
+FROM ports x JOIN ports y ON x.a <> y.a LEFT JOIN w ON o = x.a AND d = y.a GROUP BY ALL"""
+
 REFERENCE_SQL = {
     "asset_rollup": ASSET_ROLLUP,
     "risk_classification": RISK_CLASSIFICATION,
@@ -680,6 +745,13 @@ REFERENCE_SQL = {
     "overhaul_schedule": OVERHAUL_SCHEDULE,
     "liability_revision_history": LIABILITY_REVISION_HISTORY,
     "registration_gap_exposure": REGISTRATION_GAP_EXPOSURE,
+    "near_miss_registrations": NEAR_MISS_REGISTRATIONS,
+    "registry_status_on_flight_day": REGISTRY_STATUS_ON_FLIGHT_DAY,
+    "registry_source_comparison": REGISTRY_SOURCE_COMPARISON,
+    "flying_spells": FLYING_SPELLS,
+    "liability_subtotals": LIABILITY_SUBTOTALS,
+    "station_delay_index": STATION_DELAY_INDEX,
+    "fewest_legs": FEWEST_LEGS,
 }
 
 # A refresh after the last arrival publishes the same flight fact as a batch build.
