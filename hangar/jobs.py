@@ -348,8 +348,8 @@ def airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_view(spark: SparkSession, folder: str) -> DataFrame:
-    raw = flights(spark, folder)
-    silver = S.silver_flights(raw)
+    raw = S.assign_flight_ids(flights(spark, folder))
+    silver = S.clean_flights(raw)
     active = R.active_fleet(price_flights(raw))
     aircraft = R.keyed_registry(R.enrich_registry(master(spark, folder), models(spark, folder)))
     ghosts = R.ghost_aircraft(active, registered_keys(spark, folder))
@@ -364,11 +364,12 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_link_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each link of the published star schema, checked for lost and multiplied rows."""
-    raw = flights(spark, folder)
-    silver = S.silver_flights(raw)
+    raw = S.assign_flight_ids(flights(spark, folder))
+    silver = S.clean_flights(raw)
     fact = S.flight_fact(silver)
-    aircraft = aircraft_dimension(spark, folder)
-    ghosts = ghost_aircraft_audit(spark, folder)
+    active = materialize(R.active_fleet(price_flights(raw)))
+    aircraft = R.aircraft_dimension(R.enrich_registry(master(spark, folder), models(spark, folder)), active)
+    ghosts = R.ghost_aircraft(active, registered_keys(spark, folder))
     airports = S.airport_dimension(raw)
     fleet = aircraft.select(F.col("n_number").alias("tail")).unionByName(ghosts.select(F.col("Ghost_Tail_Number").alias("tail")))
     return S.check_links(

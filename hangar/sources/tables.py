@@ -80,15 +80,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _located(spark: SparkSession, path: str):
+    """Spark's own view of a path: its file system and the path as that system's object."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str | None) -> bool:
     if not path:
         return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, for readers outside the JVM."""
+    fs, hpath = _located(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:

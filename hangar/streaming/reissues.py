@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hangar.sources.archives import decode_paths
-from hangar.sources.tables import path_exists
+from hangar.sources.tables import RAW_COLUMNS, path_exists
 
 LOG_SCHEMA = "archive string, modificationTime timestamp, length long, load string, number long"
 
@@ -68,3 +68,24 @@ def read_landed_archives(spark: SparkSession, bronze: str) -> DataFrame:
         .join(current, ["archive", "load"], "left_semi")
         .drop("archive", "load")
     )
+
+
+def reissue_changes(spark: SparkSession, bronze: str) -> DataFrame:
+    """What the latest landing of each archive that landed again changed in its lines.
+
+    One row per distinct line of the last two landings, with the number of
+    its copies that were ``kept``, ``removed`` and ``added``. Lines are equal
+    when all columns are, NULLs included. Copies are counted per landing in
+    one aggregation, so the two landings are never joined.
+    """
+    latest_first = Window.partitionBy("archive").orderBy(F.desc("number"))
+    landings = _log(spark, bronze).withColumn("landing", F.row_number().over(latest_first)).where("landing <= 2")
+    again = landings.where("landing = 2").select("archive")
+    lines = spark.read.parquet(f"{bronze}/lines").withColumn("archive", F.substring_index("source_file", "/", 1))
+    counted = (
+        lines.join(landings.join(again, "archive").select("archive", "load", "landing"), ["archive", "load"])
+        .groupBy(*RAW_COLUMNS)
+        .agg(F.count_if(F.col("landing") == 2).alias("_before"), F.count_if(F.col("landing") == 1).alias("_after"))
+        .withColumn("kept", F.least("_before", "_after"))
+    )
+    return counted.select(*RAW_COLUMNS, "kept", (F.col("_before") - F.col("kept")).alias("removed"), (F.col("_after") - F.col("kept")).alias("added"))

@@ -51,6 +51,29 @@ def test_zip_members_by_header_and_skips(spark, scratch):
     ]
 
 
+def test_each_member_has_a_task(spark, scratch):
+    _zip(os.path.join(scratch, "year.zip"), {f"{k}.csv": f"FlightDate\n2031-{k:02}-01\n" for k in range(1, 13)})
+    lines = read_zipped_csv(spark, scratch, columns=("FlightDate",))
+    assert lines.rdd.getNumPartitions() == 12
+    assert len({r.FlightDate for r in lines.collect()}) == 12
+
+
+def test_changes_of_a_reissued_archive(spark, scratch):
+    from hangar.streaming.reissues import load_landed_archives, reissue_changes
+
+    landing, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    os.makedirs(landing)
+    changes = lambda: {(r.source_file, r.FlightDate): (r.kept, r.removed, r.added) for r in reissue_changes(spark, bronze).collect()}
+    _zip(os.path.join(landing, "a.zip"), {"1.csv": "FlightDate,Dest\nx,\nx,\nx,\nold,\n", "2.csv": "FlightDate\ny\n"})
+    _zip(os.path.join(landing, "b.zip"), {"1.csv": "FlightDate\nz\n"})
+    load_landed_archives(spark, landing, bronze)
+    assert changes() == {}
+    _zip(os.path.join(landing, "a.zip"), {"1.csv": "FlightDate\nx\nnew\nnew\n"})
+    load_landed_archives(spark, landing, bronze)
+    own = {("a.zip/1.csv", "x"): (1, 2, 0), ("a.zip/1.csv", "old"): (0, 1, 0), ("a.zip/1.csv", "new"): (0, 0, 2), ("a.zip/2.csv", "y"): (0, 1, 0)}
+    assert changes() == own
+
+
 def test_truncated_zip_fails_naming_it(spark, scratch):
     good = os.path.join(scratch, "good.zip")
     _zip(good, {"a.csv": "FlightDate\n" + "2031-01-01\n" * 1000})
