@@ -21,6 +21,14 @@ def word_count(text: Column | None = None) -> Column:
     return F.regexp_count(whole_text(text), F.lit(WORD)).cast("long")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangar.llm.columns import SPACES, stored, whole_text
+from hangar.llm.columns import free_name, SPACES, stored, whole_text
 
 
 def normal_text() -> Column:
@@ -72,12 +72,11 @@ def find_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
 
 def drop_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     """``docs`` with one row for each distinct text, columns unchanged."""
+    own = free_name(docs, "_digest")
     kept = find_copies(docs, fan_in).where("kept").select(
         F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest")
     )
-    marked = docs.withColumn("_digest", F.sha2(normal_text(), 256))
-    found = marked.join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")), "left_semi"
-    )
+    marked = docs.withColumn(own, F.sha2(normal_text(), 256))
+    same = marked["doc_id"].eqNullSafe(kept["_kept_id"]) & (marked[own] == kept["_kept_digest"])
     # Rows that repeat both doc_id and text all match; the join has already sorted them together.
-    return found.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", own]).drop(own)

@@ -193,9 +193,7 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
         mix_sources(docs, **options).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_times"))
         .where("_times > 0").withColumnRenamed("doc_id", "_mixed_id")
     )
-    columns = [F.col(f"`{name}`") for name in docs.columns]
-    return (
-        docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"]))
-        .select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_copy"))
-        .select(*columns)
-    )
+    # The rows themselves travel as one column, so none of their names can clash.
+    whole = docs.select("doc_id", F.struct("*").alias("_row"))
+    times = F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_copy")
+    return whole.join(copies, whole["doc_id"].eqNullSafe(copies["_mixed_id"])).select("_row", times).select("_row.*")

@@ -228,20 +228,39 @@ def rest_of_buckets(shared: DataFrame, parts: DataFrame, sets: DataFrame, percen
         .withColumn("k", F.row_number().over(rare_first))
         .where((F.col("_uses") > 1) & (F.col("k") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
     )
-    ranked = stored(ranked.select("shingle", "id", "part", "n", "k"))
-    side = lambda c: ranked.select("shingle", *[F.col(x).alias(f"{c}_{x}") for x in ("id", "part", "n", "k")])
+    return confirmed(pairs_across_parts(stored(ranked.select("shingle", "id", "part", "n", "k")), percent), sets, percent)
+
+
+def pairs_across_parts(ranked: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different parts that share a shingle early enough in both.
+
+    For each shingle, only documents outside its largest part are compared
+    with all that have it. So a large group of near copies that share a
+    shingle with one outsider costs one comparison each, and comparisons
+    within a part are never more than those between parts.
+    """
+    largest = (
+        ranked.groupBy("shingle", "part").agg(F.count("*").alias("_n"))
+        .groupBy("shingle").agg(F.max_by("part", F.struct("_n", "part")).alias("largest"), F.count("*").alias("_parts"))
+        .where("_parts > 1").drop("_parts")
+    )
+    ranked = ranked.join(largest, "shingle")
+    side = lambda df, c: df.select("shingle", *[F.col(x).alias(f"{c}_{x}") for x in ("id", "part", "n", "k")])
+    # The first one of a pair is the one with the smaller set.
+    is_first = F.struct("x_n", "x_id") < F.struct("y_n", "y_id")
+    first = lambda c: F.when(is_first, F.col(f"x_{c}")).otherwise(F.col(f"y_{c}"))
+    second = lambda c: F.when(is_first, F.col(f"y_{c}")).otherwise(F.col(f"x_{c}"))
     fewer = F.col("a_n") - F.ceil(F.col("a_n") * (2 * percent) / (100 + percent)) + 1
     overlap = 1 + F.least(F.col("a_n") - F.col("a_k"), F.col("b_n") - F.col("b_k"))
-    pairs = (
-        side("a").where(F.col("a_k") <= fewer)
-        .join(side("b"), "shingle")
-        .where("a_part <> b_part and (a_n < b_n or a_n = b_n and a_id < b_id)")
+    return (
+        side(ranked.where("part <> largest"), "x").join(side(ranked, "y"), "shingle").where("x_part <> y_part")
+        .select(*[first(c).alias(f"a_{c}") for c in ("id", "n", "k")], *[second(c).alias(f"b_{c}") for c in ("id", "n", "k")])
+        .where(F.col("a_k") <= fewer)
         .where(100 * F.col("a_n") >= percent * F.col("b_n"))
         .where((100 + percent) * overlap >= percent * (F.col("a_n") + F.col("b_n")))
         .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
         .distinct()
     )
-    return confirmed(pairs, sets, percent)
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -3,8 +3,8 @@
 A text is cut into overlapping chunks that cover all of it. Learned filters
 slide over each chunk's bytes and each keeps its strongest response; a text's
 probability comes from the mean and the maximum of these over its chunks. The
-network is fitted on a bounded sample of labelled documents; scoring is one
-pass over the table without a shuffle.
+network is fitted on the whole texts of a bounded sample of labelled
+documents; scoring is one pass over the table without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from hangar.llm.columns import whole_text
+from hangar.llm.columns import free_name, stored, whole_text
 from hangar.llm.text_arrays import text_blocks
 
 CHUNK, OVERLAP, STRIDE = 256, 16, 2
@@ -57,6 +58,13 @@ def pool(net: Network, rows: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def strongest(net: Network, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in each chunk, and its place."""
+    responses = respond(net, rows)
+    where = responses.argmax(1)
+    return np.take_along_axis(responses, where[:, None], 1)[:, 0] + net.bias, where
+
+
 def combine(pooled: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Mean and maximum of each text's chunks."""
     return np.hstack([np.add.reduceat(pooled, firsts) / counts[:, None], np.maximum.reduceat(pooled, firsts)])
@@ -87,25 +95,24 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, least_steps: int = 900, bat
             own = order[k : k + batch]
             counts = np.array([len(texts[i]) for i in own])
             firsts = np.cumsum(counts) - counts
-            text = np.repeat(np.arange(len(own)), counts)
-            rows = np.concatenate([texts[i] for i in own])
-            responses = respond(net, rows)
-            where = responses.argmax(1)
-            raw = np.take_along_axis(responses, where[:, None], 1)[:, 0] + net.bias
+            parts = list(_joined([texts[i] for i in own], 128))
+            raw, where = (np.concatenate(x) for x in zip(*[strongest(net, rows) for rows in parts], strict=True))
             pooled = np.maximum(raw, 0)
             features = combine(pooled, firsts, counts)
             wrong = (probability(net, features) - labels[own]).astype(np.float32) / len(own)
             # Back through the pooling: a chunk counts for the mean, and for the maximum if it holds it.
+            text = np.repeat(np.arange(len(own)), counts)
             top = pooled == features[text, FILTERS:]
             back = wrong[text, None] * (net.output[:FILTERS] / counts[text, None] + net.output[FILTERS:] * top) * (raw > 0)
-            at = (where[..., None] * STRIDE + np.arange(WIDTH)).reshape(len(rows), -1)
-            seen = np.take_along_axis(rows, at, 1).reshape(len(rows), FILTERS, WIDTH)
-            inputs = net.bytes_[seen].reshape(len(rows), FILTERS, -1)
-            to_bytes = (back[..., None] * net.filters.T).reshape(-1, DEPTH)
-            gradients = (
-                np.stack([np.bincount(seen.ravel(), to_bytes[:, d], 256) for d in range(DEPTH)], 1),
-                np.einsum("cf,cfw->wf", back, inputs), back.sum(0), features.T @ wrong, wrong.sum(keepdims=True),
-            )
+            to_embedding, to_filters, start = np.zeros((256, DEPTH)), np.zeros((WIDTH * DEPTH, FILTERS)), 0
+            for rows in parts:
+                chunk = slice(start, start := start + len(rows))
+                at = (where[chunk, :, None] * STRIDE + np.arange(WIDTH)).reshape(len(rows), -1)
+                seen = np.take_along_axis(rows, at, 1).reshape(len(rows), FILTERS, WIDTH)
+                to_bytes = (back[chunk, :, None] * net.filters.T).reshape(-1, DEPTH)
+                to_embedding += np.stack([np.bincount(seen.ravel(), to_bytes[:, d], 256) for d in range(DEPTH)], 1)
+                to_filters += np.einsum("cf,cfw->wf", back[chunk], net.bytes_[seen].reshape(len(rows), FILTERS, -1))
+            gradients = (to_embedding, to_filters, back.sum(0), features.T @ wrong, wrong.sum(keepdims=True))
             steps += 1
             pace = rate * min(1.0, 2 * (1 - epoch / epochs)) * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
             for p, g, (m, v) in zip(net, gradients, moments, strict=True):
@@ -115,39 +122,36 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, least_steps: int = 900, bat
     return net
 
 
-def sample_chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, label, text) to (doc_id, label, chunks): at most ``most`` chunks, evenly spread over the text."""
-    for batch in batches:
-        found = []
-        for block in text_blocks(batch.column(2)):
-            for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True):
-                rows = chunks(block.data[a:b])
-                found.append(rows[np.unique(np.linspace(0, len(rows) - 1, most).astype(int))].tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["doc_id", "label", "chunks"])
-
-
-def learn(docs: DataFrame, labels: DataFrame, most_examples: int = 4000, most_chunks: int = 16) -> Network:
+def learn(docs: DataFrame, labels: DataFrame, most_examples: int = 4000, most_bytes: int = 64 << 20, least_steps: int = 900) -> Network:
     """Fit to ``labels`` (doc_id, label).
 
     Uses at most ``most_examples`` labelled documents, those with the least
-    hash of their id, and ``most_chunks`` chunks of each, so what reaches the
-    driver is bounded. Rows with a null label are left out.
+    hash of their id, as far as their texts together have ``most_bytes``
+    bytes. A document is used as a whole or, where it doesn't fit any more,
+    not at all, so what reaches the driver is bounded. Rows with a null label
+    are left out.
     """
-    chosen = labels.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_examples)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows = (
-        texts.select("doc_id", F.col("label").cast("int"), "text")
-        .mapInArrow(lambda b: sample_chunks(b, most_chunks), "doc_id long, label int, chunks binary")
-        .collect()
-    )
-    rows.sort(key=lambda r: (r["doc_id"], r["label"], bytes(r["chunks"])))
-    return fit(
-        [np.frombuffer(r["chunks"], np.uint8).reshape(-1, CHUNK) for r in rows], np.array([r["label"] for r in rows])
+    labels = labels.where("label is not null")
+    # Far more rows than needed have a hash below this, so that few of each partition are sorted.
+    share = 2**32 * 4 * most_examples // max(labels.count(), 1)
+    place = F.xxhash64("doc_id")
+    chosen = labels.where(F.shiftrightunsigned(place, 32) < share).orderBy(place, "doc_id", "label").limit(most_examples)
+    texts = stored(
+        docs.select("doc_id", whole_text().cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", F.col("label").cast("int").alias("label"), "text", place.alias("place"), F.length("text").alias("n"), F.monotonically_increasing_id().alias("row"))
     )
-
-
-def score_texts(batches: Iterator[pa.RecordBatch], net: Network, text: int) -> Iterator[pa.RecordBatch]:
-    """Append each row's ``score``; ``text`` is the place of the text column."""
+    used, size = [], 0
+    for r in sorted(texts.select("place", "doc_id", "label", "n", "row").collect()):
+        if size + r["n"] <= most_bytes:
+            used.append(r["row"])
+            size += r["n"]
+    rows = texts.where(F.col("row").isin(used)).select("doc_id", "label", "text").collect() if used else []
+    rows.sort(key=lambda r: (r["doc_id"], r["label"], bytes(r["text"])))
+    return fit([chunks(np.frombuffer(r["text"], np.uint8)) for r in rows], np.array([r["label"] for r in rows]), least_steps)
+
+
+def score_texts(batches: Iterator[pa.RecordBatch], net: Network, text: int, name: str) -> Iterator[pa.RecordBatch]:
+    """Append each row's score as the column ``name``; ``text`` is the place of the text column."""
     for batch in batches:
         scores = []
         for block in text_blocks(batch.column(text)):
@@ -156,7 +160,7 @@ def score_texts(batches: Iterator[pa.RecordBatch], net: Network, text: int) -> I
             pooled = np.concatenate([pool(net, part) for part in _joined(rows)])
             scores.append(probability(net, combine(pooled, np.cumsum(counts) - counts, counts)))
         column = pa.array(np.concatenate(scores).astype(float) if scores else [], pa.float64())
-        yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "_score"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, name])
 
 
 def _joined(rows: list[np.ndarray], most: int = 1024) -> Iterator[np.ndarray]:
@@ -172,15 +176,15 @@ def _joined(rows: list[np.ndarray], most: int = 1024) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
-def with_quality(docs: DataFrame, net: Network) -> DataFrame:
-    """``docs`` with ``_score``, the probability that a text is of good quality.
+def with_quality(docs: DataFrame, net: Network, score: str) -> DataFrame:
+    """``docs`` with the column ``score``, the probability that a text is of good quality.
 
     Null and empty texts get the score of a text without bytes; all other
     columns pass through unread.
     """
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     place = docs.columns.index("text")
-    return docs.mapInArrow(lambda batches: score_texts(batches, net, place), f"{schema}, _score double")
+    schema = StructType([*docs.schema.fields, StructField(score, DoubleType())])
+    return docs.mapInArrow(lambda batches: score_texts(batches, net, place, score), schema)
 
 
 def held_out(doc_id: Column | None = None) -> Column:
@@ -196,7 +200,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, **bounds) -> Network:
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) of every row."""
-    scored = with_quality(docs.select("doc_id", "text"), learn_quality(docs, labels))
+    scored = with_quality(docs.select("doc_id", "text"), learn_quality(docs, labels), "_score")
     return scored.select(
         "doc_id", held_out().alias("held_out"), F.col("_score").alias("score"),
         (F.col("_score") >= threshold).cast("int").alias("predicted"),
@@ -205,4 +209,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score ``threshold`` or more, columns unchanged."""
-    return with_quality(docs, learn_quality(docs, labels)).where(F.col("_score") >= threshold).drop("_score")
+    score = free_name(docs, "_score")
+    return with_quality(docs, learn_quality(docs, labels), score).where(F.col(score) >= threshold).drop(score)

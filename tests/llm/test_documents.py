@@ -210,6 +210,37 @@ def test_quality_on_held_out_texts(spark):
     assert found.where("score between 0 and 1").count() == 241
 
 
+def test_quality_that_shows_only_in_the_middle(spark):
+    """Made-up long texts: bad ones have a few signs half-way, which no sample of their chunks would show for certain."""
+    pick = np.random.default_rng(2)
+    words = ["".join(pick.choice(list("aeioustrn"), 5)) for _ in range(500)]
+    text = lambda n: " ".join(pick.choice(words, n))
+    rows = [(k, text(500) + (" $#$#$#$#$#$#$#$#$# " if k % 2 else " ") + text(500), 1 - k % 2) for k in range(160)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(8)
+    net = quality.learn_quality(table, table.select("doc_id", "quality"), least_steps=300)
+    found = quality.with_quality(table, net, "score").where(quality.held_out()).collect()
+    assert len(found) > 15 and sum((r.score > 0.5) == r.quality for r in found) >= 0.9 * len(found)
+    few = quality.learn(table, table.select("doc_id", F.col("quality").alias("label")), most_bytes=100)
+    assert not few.output.any()  # no text fits, so nothing is learned
+
+
+def test_columns_named_like_those_of_a_stage(spark):
+    names = ("_score", "_digest", "_copy", "_row", "_times", "_kept_id")
+    docs = spark.createDataFrame([(k, f"text {k % 3}", "s", *names) for k in range(6)], "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    for kept in (quality.drop_low_quality(docs, labels), exact_dedup.drop_copies(docs), mixing.repeat_documents(docs)):
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(tuple(r)[3:] == names for r in rows)
+
+
+def test_pairs_across_parts(spark):
+    """One outsider among many near copies is compared with them; they aren't compared with each other."""
+    rows = [(7, k, 0, 10, 1) for k in range(300)] + [(7, 999, 1, 10, 1), (8, 1, 0, 10, 1), (8, 2, 0, 10, 1)]
+    pairs = near_dedup.pairs_across_parts(spark.createDataFrame(rows, "shingle long, id long, part long, n int, k int"), 80)
+    assert sorted(map(tuple, pairs.collect())) == [(k, 999) for k in range(300)]
+
+
 def test_licenses_from_notices_and_folders(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License.\nCopyright somebody"), ("a/b/c.py", "code"), ("a/b/own.py", "x\nLicensed under the Apache License, Version 2.0\ny"),
