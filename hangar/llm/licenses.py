@@ -46,7 +46,11 @@ TEMPLATES = {
 #: Frequent words that say nothing about a licence.
 STOP_WORDS = ["a", "and", "any", "by", "in", "into", "is", "of", "the", "this", "to", "under"]
 TERM = "[a-z0-9]+"
-LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
+#: The usual names, alone or with licences, versions and an extension of texts: LICENSE-MIT, COPYING.LESSER, licence.txt.
+LICENSE_FILE = (
+    r"(?i)(^|/)((un)?licen[sc]e|copying|notice)"
+    r"([-_.](mit|apache|bsd|clause|[al]?gpl|lesser|mpl|isc|cc0?|by|nc|unlicense|v?[0-9]+))*(\.(txt|text|md|rst|html?))?$"
+)
 #: Comments with an end mark, and lines that are no line comment (nor blank).
 COMMENT = r'(?s)/\*.*?\*/|<!--.*?-->|""".*?"""'
 CODE_LINE = r"(?m)^[ \t]*+(?!#|//|--|;|%|\*|\r?$)[^\n]*+\n?"

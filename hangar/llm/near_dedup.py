@@ -228,7 +228,8 @@ def rest_of_buckets(shared: DataFrame, parts: DataFrame, sets: DataFrame, percen
         .withColumn("k", F.row_number().over(rare_first))
         .where((F.col("_uses") > 1) & (F.col("k") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
     )
-    return confirmed(pairs_across_parts(stored(ranked.select("shingle", "id", "part", "n", "k")), percent), sets, percent)
+    ranked = stored(ranked.select("shingle", "id", "part", "n", "k"))
+    return confirmed(pairs_across_parts(ranked, percent), sets, percent)
 
 
 def pairs_across_parts(ranked: DataFrame, percent: int) -> DataFrame:
@@ -244,7 +245,7 @@ def pairs_across_parts(ranked: DataFrame, percent: int) -> DataFrame:
         .groupBy("shingle").agg(F.max_by("part", F.struct("_n", "part")).alias("largest"), F.count("*").alias("_parts"))
         .where("_parts > 1").drop("_parts")
     )
-    ranked = ranked.join(largest, "shingle")
+    ranked = stored(ranked.join(largest, "shingle"))
     side = lambda df, c: df.select("shingle", *[F.col(x).alias(f"{c}_{x}") for x in ("id", "part", "n", "k")])
     # The first one of a pair is the one with the smaller set.
     is_first = F.struct("x_n", "x_id") < F.struct("y_n", "y_id")

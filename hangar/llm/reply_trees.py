@@ -43,13 +43,20 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """(leaf, id, up) for each message on the way from each leaf to its root.
 
     ``up`` is the number of replies between the two. A message whose parent
-    is missing counts as a root. Parents must not form a circle.
+    is missing counts as a root, as does each message of a circle of replies.
+    Messages without an id can't be placed and are left out.
     """
+    messages = messages.where("id is not null")
+    count = messages.count()
     above = stored(messages.where("parent is not null").select("id", F.col("parent").alias("above")))
     leaves = messages.join(above.select(F.col("above").alias("id")), "id", "left_anti")
     paths = stored(leaves.select(F.col("id").alias("leaf"), "id", F.lit(0).alias("up")))
     distance = 1
     while not above.isEmpty():
+        if distance > count:  # so far up there are only messages that lead to themselves
+            circle = above.select(F.col("above").alias("_circle")).distinct()
+            cut = F.when(F.col("_circle").isNull(), F.col("parent"))
+            return reply_paths(messages.join(circle, F.col("id") == F.col("_circle"), "left").withColumn("parent", cut).drop("_circle"))
         further = paths.join(above, "id").select("leaf", F.col("above").alias("id"), (F.col("up") + distance).alias("up"))
         paths = stored(paths.unionByName(further))
         next_above = above.select(F.col("id").alias("_from"), F.col("above").alias("id")).join(above, "id")
@@ -67,13 +74,14 @@ def format_conversations(messages: DataFrame, branches: int = 1, trained_role: s
     Returns ``tree``, ``leaf``, ``n_turns``, ``formatted`` and ``loss``: the
     (start, length) in code points of each text that ``trained_role`` wrote.
     """
-    paths = stored(reply_paths(messages).join(messages, "id").select("leaf", "up", "tree", "role", "text", "score"))
-    ranked = paths.groupBy("tree", "leaf").agg(F.avg("score").alias("_score"))
+    paths = reply_paths(messages)
+    # Texts are joined only for the chosen branches: a message with many replies is on many others.
+    ranked = paths.join(messages.select("id", "tree", "score"), "id").groupBy("tree", "leaf").agg(F.avg("score").alias("_score"))
     best = Window.partitionBy("tree").orderBy(F.desc_nulls_last("_score"), "leaf")
     chosen = ranked.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= branches).select("leaf")
     head = F.concat(F.lit("### "), escape(F.col("role"), ":"), F.lit(": "))
     body = escape(F.col("text"), "#(?=#)|<(?=/turn>)")
-    turns = paths.join(chosen, "leaf").select("tree", "leaf", "up", "role", head.alias("head"), body.alias("body"))
+    turns = paths.join(chosen, "leaf").join(messages, "id").select("tree", "leaf", "up", "role", head.alias("head"), body.alias("body"))
     turns = turns.withColumn("turn", F.concat("head", "body", F.lit("</turn>\n")))
     before = Window.partitionBy("leaf").orderBy(F.desc("up")).rowsBetween(Window.unboundedPreceding, -1)
     turns = turns.withColumn("start", F.coalesce(F.sum(F.length("turn")).over(before), F.lit(0)) + F.length("head"))

@@ -254,6 +254,14 @@ def test_licenses_from_notices_and_folders(spark):
     }
 
 
+def test_names_of_license_files(spark):
+    names = {"LICENSE": True, "licence.txt": True, "LICENSE-MIT": True, "LICENSE-APACHE-2.0.md": True, "COPYING.LESSER": True, "UNLICENSE": True,
+             "licenses.py": False, "license.py": False, "noticeboard.js": False, "copying_files.c": False}
+    rows = [(f"{k}/{name}", "Released under the MIT License") for k, name in enumerate(names)] + [(f"{k}/x", "code") for k in range(len(names))]
+    found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {name: found[f"{k}/x"] == "MIT" for k, name in enumerate(names)} == names
+
+
 def test_files_of_one_path_have_their_own_licenses(spark):
     rows = [
         (1, None, "Released under the MIT License"), (2, None, "code"), (3, None, "Licensed under the Apache License, Version 2.0"),

@@ -21,6 +21,16 @@ def test_best_branch_of_each_tree(spark):
     assert format_conversations(table.limit(0)).count() == 0
 
 
+def test_circles_of_replies_end(spark):
+    """Made-up broken threads: two messages that answer each other, one that answers itself, and replies to them."""
+    rows = [
+        (1, 1, 2, "user", "a", 0.0), (1, 2, 1, "user", "b", 0.0), (1, 3, 1, "assistant", "c", 2.0), (1, 4, 3, "user", "d", 1.0),
+        (2, 5, 5, "user", "self", 0.0), (3, 6, None, "user", "fine", 0.0), (3, None, 6, "user", "lost", 9.0),
+    ]
+    done = format_conversations(spark.createDataFrame(rows, MESSAGES), branches=9).select(read_turns(F.col("formatted")).text.alias("texts"))
+    assert sorted(r.texts for r in done.collect()) == [["a", "c", "d"], ["b"], ["fine"], ["self"]]
+
+
 def test_texts_come_back_as_written(spark):
     rows = [(7, k, k - 1 if k else None, "a: b" if k % 2 else "assistant", t, 0.0) for k, t in enumerate(TRICKY)]
     done = format_conversations(spark.createDataFrame(rows, MESSAGES))
