@@ -450,10 +450,10 @@ def silver_run_report(priced: DataFrame, rates: Rates = DEFAULT_RATES) -> DataFr
     )
 
 
-def approx_monthly_fleet_size(priced: DataFrame, log_size: int = 12) -> DataFrame:
+def approx_monthly_fleet_size(priced: DataFrame, log_size: int = 14) -> DataFrame:
     """Approximate distinct aircraft per carrier and month.
 
-    The sketch counts small groups exactly and errs by about 1.6 % in large ones.
+    The sketch counts small groups exactly and errs by about 0.8 % in large ones.
     """
     return (
         priced.where(is_asset_flight())

@@ -41,7 +41,6 @@ def near_misses(assets: DataFrame, registered: DataFrame) -> DataFrame:
         F.when(F.col("a_at") == 0, "missing")
         .when(F.col("b_at") == 0, "extra")
         .when(apart == 0, "wrong")
-        # The same character was left out on both sides of another one.
         .when((apart == 1) & (F.col("a_out") == F.col("b_out")), F.lit("swapped"))
     )
     # With the same character left out at neighbouring places, the one between has changed sides.

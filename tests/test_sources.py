@@ -17,7 +17,7 @@ def _write(path, text):
 
 def test_csv_columns_matched_by_name(spark, scratch):
     _write(os.path.join(scratch, "one.csv"), 'a,b\n1,"x, y"\n2,\n')
-    _write(os.path.join(scratch, "two.csv"), 'b,a,c\n"say ""hi""",3,z\n  sp  ,4,\n')
+    _write(os.path.join(scratch, "two #1%20.csv"), 'b,a,c\n"say ""hi""",3,z\n  sp  ,4,\n')
     got = read_csv_by_header(spark, scratch, columns=("a", "b", "c")).collect()
     rows = sorted((r.a, r.b, r.c) for r in got)
     assert rows == [
