@@ -2,11 +2,13 @@
 
 An existing piece vocabulary spans a lattice over each word: every way to cut
 it into pieces is a path, and the word's probability is the sum over all
-paths, by a forward recursion in log space. The file's order of pieces gives
-their first weights; expectation-maximisation over the training words then
-fits them. Words seen in training have one more arc that spans the whole
-word and is weighted by its count, separately for each language. A document
-is a mixture over the languages, so no language label is needed to score it.
+paths, by a forward recursion in log space. The most frequent training words
+are pieces as well, so a known word with a new ending costs little more than
+the ending. The file's order of pieces gives their first weights;
+expectation-maximisation over the training words then fits them. Words seen
+in training have one more arc that spans the whole word and is weighted by
+its count, separately for each language. A document is a mixture over the
+languages, so no language label is needed to score it.
 
 Each distinct word is scored once. The most frequent words' scores, at most
 ``frequent`` of them, travel with the code; the other words are joined.
@@ -59,6 +61,18 @@ def read_pieces(path: str) -> Pieces:
     return Pieces(hashes[order], (weights - np.log(np.exp(weights).sum()))[order], max(map(len, strings)), maybe)
 
 
+def add_words(pieces: Pieces, words: list[str]) -> Pieces:
+    """``pieces`` and those words that are no longer than its longest one, which start with the least weight."""
+    strings = [s for w in words if len(s := (START + w).encode()) <= pieces.longest]
+    hashes = np.setdiff1d(hash_strings(strings), pieces.hashes) if strings else np.zeros(0, np.uint64)
+    every = np.concatenate([pieces.hashes, hashes])
+    weights = np.concatenate([pieces.weights, np.full(len(hashes), pieces.weights.min())])
+    order = np.argsort(every)
+    maybe = pieces.maybe.copy()
+    maybe[hashes >> np.uint64(44)] = True
+    return Pieces(every[order], (weights - np.log(np.exp(weights).sum()))[order], pieces.longest, maybe)
+
+
 def lattice(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of the marked words: which piece ends at each place, for each length (-1: none).
 
@@ -82,6 +96,18 @@ def lattice(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, n
     return ends_at, first, first + lengths
 
 
+def parts(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lattice without pieces that are a whole word: each word is cut at least once.
+
+    Training words are pieces, too. If one could explain itself, the weights
+    would say nothing about words that are new.
+    """
+    ends_at, first, last = lattice(words, pieces)
+    short = last - first <= pieces.longest
+    ends_at[last[short], (last - first)[short] - 1] = -1
+    return ends_at, first, last
+
+
 def log_sum(values: np.ndarray) -> np.ndarray:
     top = values.max(1, keepdims=True)
     top[np.isinf(top)] = 0
@@ -115,8 +141,9 @@ def expected_uses(ends_at: np.ndarray, first: np.ndarray, last: np.ndarray, weig
         place = first[last - first >= step] + step
         reach = min(step, len(back))
         piece, origin = ends_at[place, :reach], place[:, None] - back[:reach]
-        part = share[place, None] * np.exp(before[origin] + with_none[piece] - before[place, None])
         used = piece >= 0
+        reached = np.where(np.isfinite(before[place]), before[place], 0)[:, None]  # no path leads to some places
+        part = share[place, None] * np.exp(before[origin] + with_none[piece] - reached)
         uses += np.bincount(piece[used], part[used], len(weights))
         for length in range(reach):  # origins of one length are distinct places
             share[origin[:, length]] += part[:, length]
@@ -136,7 +163,7 @@ def fit_pieces(words: DataFrame, pieces: Pieces, rounds: int) -> Pieces:
             uses = np.zeros(len(pieces.weights))
             for batch in batches:
                 if len(batch):
-                    uses += expected_uses(*lattice(batch.column(0).to_pylist(), pieces), pieces.weights)
+                    uses += expected_uses(*parts(batch.column(0).to_pylist(), pieces), pieces.weights)
             used = np.flatnonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["piece", "uses"])
 
@@ -166,7 +193,7 @@ def score_words(batches: Iterator[pa.RecordBatch], pieces: Pieces, totals: Total
     for batch in batches:
         words, c = batch.column(0).to_pylist(), batch.column(1).to_numpy()
         each = np.array(batch.column(2).to_pylist(), float).reshape(len(words), -1)
-        ends_at, first, last = lattice(words, pieces)
+        ends_at, first, last = parts(words, pieces)
         # Kept as logarithms: a long unseen word's probability is far below the smallest double.
         spelled = forward(ends_at, first, last, pieces.weights)[last]
         spelled[[w == "" for w in words]] = -np.log(totals.v + 1)
@@ -212,8 +239,25 @@ def held_out(doc_id: Column | None = None) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 7 == 2
 
 
+def most_frequent(words: DataFrame, uses: str, most: int) -> Column:
+    """Condition for the words of ``words`` with the greatest ``uses``, ``most`` of them or somewhat fewer.
+
+    The limit comes from a histogram with 16 steps for each doubling, so no
+    task has to sort or receive the words of others.
+    """
+    step = F.floor(F.log2(F.col(uses)) * 16)
+    limit, found = None, 0
+    for row in sorted(words.where(F.col(uses) > 0).groupBy(step.alias("step")).count().collect(), reverse=True):
+        found += row["count"]
+        if found > most:
+            break
+        limit = row["step"]
+    return F.lit(False) if limit is None else (F.col(uses) > 0) & (step >= limit)
+
+
 def score_documents(
-    docs: DataFrame, vocabulary: str | None = None, frequent: int = 100_000, rounds: int = 2, languages: int = 8
+    docs: DataFrame, vocabulary: str | None = None, frequent: int = 100_000, rounds: int = 2, languages: int = 8,
+    word_pieces: int = 20_000,
 ) -> DataFrame:
     """Log10 probability of every whole text.
 
@@ -225,7 +269,8 @@ def score_documents(
     ``score`` (the lattice model). Null and empty texts consist of the end
     token. Each row is a text of its own, also where a doc_id is null or
     occurs again. The ``languages`` most frequent languages (at least 1) have
-    word counts of their own, and all others have common ones.
+    word counts of their own, and all others have common ones. Up to
+    ``word_pieces`` of the most frequent training words join the vocabulary.
     """
     pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     training = docs.where(~held_out())
@@ -251,14 +296,16 @@ def score_documents(
     totals = Totals(
         sums["c"], sums["v_c"], np.array([sums[c] for c in columns[1:]], float), np.array([sums[f"v_{c}"] for c in columns[1:]], float)
     )
-    pieces = fit_pieces(words, pieces, rounds)
+    known = words.where("word <> ''")
+    reused = known.where(most_frequent(known, "c", word_pieces)).select("word").toPandas()["word"]
+    pieces = fit_pieces(words, add_words(pieces, list(reused)), rounds)
 
     def scored(table: DataFrame) -> DataFrame:
         return table.select("word", "c", F.array(*columns[1:]).alias("each")).mapInArrow(
             lambda b: score_words(b, pieces, totals), "hash long, known long, base double, model array<double>"
         )
 
-    top = scored(words.where("word <> ''").orderBy(F.desc("uses"), "word").limit(frequent)).toPandas()
+    top = scored(known.where(most_frequent(known, "uses", frequent))).toPandas()
     hashes = top["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     values = np.column_stack([top["known"], top["base"], np.array(top["model"].tolist()).reshape(len(top), len(shares))])[order]

@@ -176,6 +176,48 @@ def test_lattice_sums_over_all_segmentations():
     assert math.isclose(uses @ np.ones(5), 2 * 0.3 * 0.25 / found[0] + 3 * 0.006 / found[0] + 2 * 0.015 / found[0] + (2 * 0.06 + 0.15) / found[1])
 
 
+def test_score_is_the_sum_over_all_segmentations(spark, monkeypatch):
+    """Every way to cut each word, tried one by one, gives the operator's score."""
+    strings = [likelihood.START, *"abcd", "ab", "bc", "cd", likelihood.START + "a", likelihood.START + "bc"]
+    weight = {s.encode(): 1 / (k + 2) for k, s in enumerate(strings)}
+    weight = {s: w / sum(weight.values()) for s, w in weight.items()}
+    hashes, order = (h := likelihood.hash_strings(list(weight))), np.argsort(h)
+    pieces = likelihood.Pieces(hashes[order], np.log(list(weight.values()))[order], 8, np.ones(1 << 20, bool))
+    monkeypatch.setattr(likelihood, "read_pieces", lambda path: pieces)
+    texts = ["abc abc abc", "abc dd", "dd ab abcd", "abcd bcd", "", "abcdd dda"]
+    rows = [(k, texts[k % 6], "xy"[k % 6 % 2]) for k in range(60)] + [(900 + k, "abcc ddab abc", "x") for k in range(9)]
+    held = {k: zlib.crc32(str(k).encode()) % 7 == 2 for k, _, _ in rows}
+    rows = [r for r in rows if r[0] < 900 or held[r[0]]]
+    assert rows[-1][0] >= 900  # words that training never saw
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    counts = {l: Counter(w for k, t, own in rows if not held[k] and own == l for w in [*t.split(), ""]) for l in "xy"}
+    every = counts["x"] + counts["y"]
+    best = [w for w, _ in every.most_common() if w][:1]
+    weight |= {(likelihood.START + w).encode(): min(weight.values()) for w in best}
+    total = sum(weight.values())
+
+    def cuts(rest: bytes, whole: bytes) -> float:
+        if not rest:
+            return 1.0
+        ends = range(1, len(rest) + 1)
+        return sum(weight[rest[:n]] / total * cuts(rest[n:], whole) for n in ends if rest[:n] in weight and rest[:n] != whole)
+
+    def word(w: str, lang: str) -> float:
+        marked = (likelihood.START + w).encode()
+        spelled = cuts(marked, marked) if w else 1 / (len(every) + 1)
+        overall = (every[w] + (len(every) + 1) * spelled) / (every.total() + len(every) + 1)
+        own = counts[lang]
+        return (own[w] + (len(own) + 1) * overall) / (own.total() + len(own) + 1)
+
+    trained = Counter(lang for k, _, lang in rows if not held[k])
+    for frequent in (0, 3):
+        for r in likelihood.score_documents(docs, "made up", frequent, rounds=0, word_pieces=1).collect():
+            tokens = [*dict((k, t) for k, t, _ in rows)[r.doc_id].split(), ""]
+            want = sum(trained[l] / trained.total() * math.prod(word(w, l) for w in tokens) for l in "xy")
+            assert math.isclose(r.score, math.log10(want), rel_tol=1e-9), (r, want)
+
+
 def test_long_unseen_words_pay_for_their_length():
     strings = [likelihood.START.encode(), *(bytes([b]) for b in range(256))]
     hashes = likelihood.hash_strings(strings)
