@@ -305,7 +305,8 @@ def score_documents(
             lambda b: score_words(b, pieces, totals), "hash long, known long, base double, model array<double>"
         )
 
-    top = scored(known.where(most_frequent(known, "uses", frequent))).toPandas()
+    carried = most_frequent(known, "uses", frequent)
+    top = scored(known.where(carried)).toPandas()
     hashes = top["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     values = np.column_stack([top["known"], top["base"], np.array(top["model"].tolist()).reshape(len(top), len(shares))])[order]
@@ -319,7 +320,7 @@ def score_documents(
             "doc_id long, n_tokens long, known long, base double, model array<double>, others array<long>",
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    others = summed.select("row", F.explode("others").alias("hash")).join(scored(words), "hash").select(
+    others = summed.select("row", F.explode("others").alias("hash")).join(scored(known.where(~carried)), "hash").select(
         F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"), "known", "base", "model", "row"
     )
     each = [F.sum(F.col("model")[k]).alias(f"m{k}") for k in range(len(shares))]
