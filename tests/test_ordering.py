@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from hangar.operators.ordering import exact_quantiles, kth_smallest, ordered_scan
+from hangar.operators.ordering import ROWS_PER_TASK, deal_out, exact_quantiles, kth_smallest, ordered_scan
 from hangar.operators.star import assign_flight_ids
 from hangar.sources.tables import RAW_COLUMNS
 from rows import FLIGHTS, RAW_SCHEMA
@@ -81,3 +82,18 @@ def test_copies_of_one_line_spread_over_range_partitions(spark):
         r.Flight_ID for r in ids.where(F.col("note") == "same").select("Flight_ID").collect()
     )
     assert hot_ids == list(range(hot_ids[0], hot_ids[0] + 3000))
+
+
+def test_partitions_grow_with_the_rows_that_a_task_keeps(spark):
+    df = spark.createDataFrame([(k,) for k in range(20)], "k int")
+    few, many = deal_out(df, 20, "k"), deal_out(df, 500 * ROWS_PER_TASK, "k")
+    assert many.rdd.getNumPartitions() == 500 > few.rdd.getNumPartitions()
+    assert many.count() == 20
+
+
+def test_numbered_lines_kept_as_a_table(spark, scratch):
+    df = spark.createDataFrame(FLIGHTS * 2, RAW_SCHEMA)
+    store = os.path.join(scratch, "lines")
+    ids = lambda numbered: Counter(map(tuple, numbered.collect()))
+    assert ids(assign_flight_ids(df, store=store)) == ids(assign_flight_ids(df))
+    assert spark.read.parquet(store).count() == len(FLIGHTS) * 2
