@@ -23,6 +23,7 @@ from hangar.functions import (
     standardize_tail,
     strict_date,
 )
+from hangar.operators.ordering import deal_out
 
 
 def _measures_long(raw: DataFrame) -> DataFrame:
@@ -148,8 +149,11 @@ def late_report_audit(raw: DataFrame) -> DataFrame:
 
 
 def repeated_line_audit(raw: DataFrame) -> DataFrame:
-    """Per source file: lines, distinct lines and repeated lines."""
-    per_line = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
+    """Per source file: lines, distinct lines and repeated lines.
+
+    Lines are dealt out before they are told apart, so a task holds a bounded number of them.
+    """
+    per_line = deal_out(raw, raw.count(), *raw.columns).groupBy(*raw.columns).agg(F.count("*").alias("_n"))
     return per_line.groupBy("source_file").agg(
         F.sum("_n").cast("bigint").alias("lines"),
         F.count("*").alias("distinct_lines"),
