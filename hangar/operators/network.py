@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hangar.functions import strict_date
 from hangar.operators.flights import is_asset_flight, is_cancelled
-from hangar.operators.ordering import materialize
+from hangar.operators.ordering import deal_out, materialize
 from hangar.sources.tables import RAW_COLUMNS
 
 
@@ -21,8 +21,12 @@ def missing_legs(priced: DataFrame) -> DataFrame:
     Repeated lines are one leg. A day is known by its distinct connections,
     however many flights there are.
     """
-    legs = priced.where(is_asset_flight() & ~is_cancelled()).select("tail_key", *RAW_COLUMNS).distinct()
-    connections = legs.groupBy("tail_key", strict_date("FlightDate").alias("FlightDate"), "Origin", "Dest").agg(F.count("*").alias("n"))
+    legs = priced.where(is_asset_flight() & ~is_cancelled()).select(
+        "tail_key", strict_date("FlightDate").alias("day"), *RAW_COLUMNS
+    )
+    # Dealt out by aircraft and day once, which serves all that follows.
+    legs = deal_out(legs, priced.count(), "tail_key", "day").distinct().withColumn("FlightDate", F.col("day"))
+    connections = legs.groupBy("tail_key", "FlightDate", "Origin", "Dest").agg(F.count("*").alias("n"))
     days = connections.groupBy("tail_key", "FlightDate").agg(
         F.sum("n").alias("legs"), F.collect_list(F.struct("Origin", "Dest", "n")).alias("flown")
     )
