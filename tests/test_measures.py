@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import datetime as dt
 
 from hangar.operators import assets as A
@@ -244,3 +246,10 @@ def test_links_that_lose_or_multiply_rows(spark):
     table = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "v string")
     keys = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
     assert tuple(S.check_links({"link": (table, "v", keys, "k")}).first()) == ("link", 5, 2, 2, 5)
+
+
+def test_links_are_added_up_before_they_are_named(spark):
+    table = spark.createDataFrame([("a",)], "v string")
+    plan = S.check_links({"link": (table, "v", table, "v")})._jdf.queryExecution().optimizedPlan().toString()
+    # What the join takes in has one row per link, not one per value.
+    assert re.search(r"Join LeftOuter.*?Aggregate \[([^\]]*)\]", plan, re.DOTALL).group(1).count("#") == 1
