@@ -171,12 +171,13 @@ def asset_month_utilisation(priced: DataFrame) -> DataFrame:
 
     Covers every month in which any flight is dated. Cancelled flights count
     as flights but add neither hours nor days. A date's flights are summed
-    first, so days are counted without a distinct count over flights.
+    first, so days are counted without a distinct count over flights. Flights
+    without an aircraft are summed too, since their months count: so the
+    flights are read once.
     """
-    dated = _dated(priced)
     flown = ~F.col("cancelled_flag").eqNullSafe(1)
-    monthly = materialize(
-        dated.where(is_asset_flight())
+    every = materialize(
+        _dated(priced)
         .groupBy("tail_key", "_date")
         .agg(
             F.count("*").alias("_flights"),
@@ -188,7 +189,8 @@ def asset_month_utilisation(priced: DataFrame) -> DataFrame:
             F.sum("_flights").alias("_flights"), F.sum("_minutes").alias("_minutes"), F.sum("_flown").alias("_days")
         )
     )
-    months = dated.select(F.trunc("_date", "month").alias("month")).distinct().agg(F.collect_set("month").alias("_months"))
+    monthly = every.where(is_asset_flight())
+    months = every.agg(F.collect_set("month").alias("_months"))
     grid = with_scalars(monthly.select("tail_key").distinct(), months).select("tail_key", F.explode("_months").alias("month"))
     number = lambda name: F.coalesce(F.col(name), F.lit(0))
     return grid.join(monthly, ["tail_key", "month"], "left").select(

@@ -1,8 +1,7 @@
 from __future__ import annotations
 
-import re
-
 import datetime as dt
+import re
 
 from hangar.operators import assets as A
 from hangar.operators import audit as R
@@ -11,7 +10,7 @@ from hangar.operators import star as S
 from hangar.operators import trends as TR
 from hangar.operators.flights import price_flights
 from hangar.operators.quality import flight_pricing
-from rows import flight, flights_df, master_df, models_df
+from rows import RAW_SCHEMA, flight, flights_df, master_df, models_df
 
 
 def test_flight_prices(spark):
@@ -253,3 +252,11 @@ def test_links_are_added_up_before_they_are_named(spark):
     plan = S.check_links({"link": (table, "v", table, "v")})._jdf.queryExecution().optimizedPlan().toString()
     # What the join takes in has one row per link, not one per value.
     assert re.search(r"Join LeftOuter.*?Aggregate \[([^\]]*)\]", plan, re.DOTALL).group(1).count("#") == 1
+
+
+def test_utilisation_reads_the_flights_once(spark, scratch):
+    from hangar.operators.trends import asset_month_utilisation
+
+    spark.createDataFrame([flight("N1", "60", "0", "5")], RAW_SCHEMA).write.parquet(f"{scratch}/flights")
+    used = asset_month_utilisation(price_flights(spark.read.parquet(f"{scratch}/flights")))
+    assert "parquet" not in used._jdf.queryExecution().executedPlan().toString()
