@@ -58,6 +58,11 @@ def test_each_member_has_a_task(spark, scratch):
     assert len({r.FlightDate for r in lines.collect()}) == 12
 
 
+def test_the_largest_member_comes_first(spark, scratch):
+    _zip(os.path.join(scratch, "a.zip"), {"a.csv": "FlightDate\n2031-01-01\n", "b.csv": "FlightDate\n" + "2031-01-02\n" * 9})
+    assert [r.FlightDate for r in read_zipped_csv(spark, scratch, columns=("FlightDate",)).collect()] == ["2031-01-02"] * 9 + ["2031-01-01"]
+
+
 def test_changes_of_a_reissued_archive(spark, scratch):
     from hangar.streaming.reissues import load_landed_archives, reissue_changes
 
