@@ -52,7 +52,8 @@ def load_landed_archives(spark: SparkSession, landing: str, bronze: str, pattern
     found = spark.read.parquet(f"{bronze}/found/{load}")
     count = found.count()
     if count:
-        decode_paths(found).write.parquet(f"{bronze}/lines/load={load}")
+        # One task per archive: their names alone would all fit in one.
+        decode_paths(found.coalesce(1).repartition(count)).write.parquet(f"{bronze}/lines/load={load}")
         number = (log.agg(F.max("number")).first()[0] or 0) + 1
         entries = found.select("archive", "modificationTime", "length", F.lit(load).alias("load"), F.lit(number).cast("long").alias("number"))
         entries.write.mode("append").parquet(f"{bronze}/log")

@@ -63,6 +63,17 @@ def test_the_largest_member_comes_first(spark, scratch):
     assert [r.FlightDate for r in read_zipped_csv(spark, scratch, columns=("FlightDate",)).collect()] == ["2031-01-02"] * 9 + ["2031-01-01"]
 
 
+def test_each_landed_archive_has_a_task(spark, scratch):
+    from hangar.streaming.reissues import load_landed_archives
+
+    landing, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    os.makedirs(landing)
+    for k in range(1, 7):
+        _zip(os.path.join(landing, f"{k}.zip"), {"m.csv": f"FlightDate\n2031-01-{k:02}\n"})
+    assert load_landed_archives(spark, landing, bronze) == 6
+    assert len(spark.read.parquet(f"{bronze}/lines").inputFiles()) == 6
+
+
 def test_changes_of_a_reissued_archive(spark, scratch):
     from hangar.streaming.reissues import load_landed_archives, reissue_changes
 
