@@ -38,15 +38,21 @@ def raise_overhaul_alerts(
 
     def follow(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         minutes, cycles, alerted = state.get if state.exists else (0, 0, False)
-        by = ["landed_at", "source_file"]
-        # Chunk by chunk, so an aircraft's flights are never all in memory.
-        files = pd.concat([p.groupby(by, dropna=False)[["air_minutes", "cycles"]].sum() for p in parts])
-        for (landed_at, source_file), own in files.groupby(level=by, dropna=False).sum().sort_index(na_position="last").iterrows():
-            minutes, cycles = minutes + int(own["air_minutes"]), cycles + int(own["cycles"])
+        # Added up as plain numbers: there are as many calls as aircraft, each with few rows.
+        files: dict[tuple, list[int]] = {}
+        for part in parts:
+            columns = part["landed_at"].isna(), part["landed_at"].astype("datetime64[us]").astype("int64"), part["source_file"], part["air_minutes"], part["cycles"]
+            for unlisted, landed_at, source_file, *own in zip(*(c.tolist() for c in columns)):
+                total = files.setdefault((unlisted, landed_at, source_file is None, source_file or ""), [0, 0])
+                total[0] += own[0]
+                total[1] += own[1]
+        for (unlisted, landed_at, unnamed, source_file), own in sorted(files.items()):
+            minutes, cycles = minutes + own[0], cycles + own[1]
             known = (minutes * rates.hourly + cycles * rates.per_cycle * 60) / 60
             if known > threshold and not alerted:
                 alerted = True
-                yield pd.DataFrame({"tail_key": key, "source_file": [source_file], "alerted_at": [landed_at], "minutes": [minutes], "cycles": [cycles]})
+                at = pd.NaT if unlisted else pd.Timestamp(landed_at, unit="us")
+                yield pd.DataFrame({"tail_key": key, "source_file": [None if unnamed else source_file], "alerted_at": [at], "minutes": [minutes], "cycles": [cycles]})
         state.update((minutes, cycles, alerted))
 
     alerts = flights.groupBy("tail_key").applyInPandasWithState(
