@@ -74,6 +74,32 @@ def test_each_landed_archive_has_a_task(spark, scratch):
     assert len(spark.read.parquet(f"{bronze}/lines").inputFiles()) == 6
 
 
+def test_one_archive_is_decoded_by_several_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from hangar.sources.archives import decode_spread
+
+    path = os.path.join(scratch, "a.zip")
+    _zip(path, {"1.csv": "Dest,FlightDate\n" + "".join(f'"x, {k}",{k}\n' for k in range(500)), "2.csv": "FlightDate\nlast", "3.csv": "FlightDate\n"})
+    lines = decode_spread(spark.createDataFrame([(path,)], "path string"), ("FlightDate", "Dest"), part_size=100)
+    found = lines.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 1
+    want = [("a.zip/1.csv", str(k), f"x, {k}") for k in range(500)] + [("a.zip/2.csv", "last", None)]
+    assert sorted((r.source_file, r.FlightDate, r.Dest) for r in found) == sorted(want, key=lambda r: r[:2])
+
+
+def test_parts_end_outside_quotes():
+    import io
+
+    from hangar.sources.archives import whole_lines
+
+    text = b'a,"b\nc"\nd,"e\n\nf"\ng'
+    for size in range(1, len(text) + 2):
+        parts = list(whole_lines(io.BytesIO(text), size))
+        assert b"".join(parts) == text
+        assert all(part.count(b'"') % 2 == 0 for part in parts)
+
+
 def test_changes_of_a_reissued_archive(spark, scratch):
     from hangar.streaming.reissues import load_landed_archives, reissue_changes
 
