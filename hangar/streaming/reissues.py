@@ -13,9 +13,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hangar.operators.audit import checked_broadcast
+from hangar.operators.ordering import materialize
 from hangar.sources.archives import decode_paths
 from hangar.sources.tables import RAW_COLUMNS, path_exists
 
+#: Landings that are broadcast to the lines; with more, lines and landings are joined by a shuffle.
+LANDING_BROADCAST_ROWS = 200_000
+
 LOG_SCHEMA = "archive string, modificationTime timestamp, length long, load string, number long"
 
 
@@ -82,9 +87,10 @@ def reissue_changes(spark: SparkSession, bronze: str) -> DataFrame:
     latest_first = Window.partitionBy("archive").orderBy(F.desc("number"))
     landings = _log(spark, bronze).withColumn("landing", F.row_number().over(latest_first)).where("landing <= 2")
     again = landings.where("landing = 2").select("archive")
+    compared = materialize(landings.join(again, "archive").select("archive", "load", "landing"))
     lines = spark.read.parquet(f"{bronze}/lines").withColumn("archive", F.substring_index("source_file", "/", 1))
     counted = (
-        lines.join(landings.join(again, "archive").select("archive", "load", "landing"), ["archive", "load"])
+        lines.join(checked_broadcast(compared, LANDING_BROADCAST_ROWS), ["archive", "load"])
         .groupBy(*RAW_COLUMNS)
         .agg(F.count_if(F.col("landing") == 2).alias("_before"), F.count_if(F.col("landing") == 1).alias("_after"))
         .withColumn("kept", F.least("_before", "_after"))

@@ -100,6 +100,18 @@ def test_parts_end_outside_quotes():
         assert all(part.count(b'"') % 2 == 0 for part in parts)
 
 
+def test_landings_are_compared_without_a_shuffle_of_the_lines(spark, scratch):
+    from hangar.streaming.reissues import load_landed_archives, reissue_changes
+
+    landing, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    os.makedirs(landing)
+    for text in ("FlightDate\nx\n", "FlightDate\nnew\nnew\n"):
+        _zip(os.path.join(landing, "a.zip"), {"1.csv": text})
+        load_landed_archives(spark, landing, bronze)
+    # The only exchange of rows left is the one that counts the copies.
+    assert reissue_changes(spark, bronze)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_changes_of_a_reissued_archive(spark, scratch):
     from hangar.streaming.reissues import load_landed_archives, reissue_changes
 
