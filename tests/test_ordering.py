@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from hangar.operators.ordering import ROWS_PER_TASK, deal_out, exact_quantiles, kth_smallest, ordered_scan
+from hangar.operators import star
+from hangar.operators.ordering import ROWS_PER_TASK, deal_out, exact_quantiles, kth_smallest, numbered_rows, ordered_scan
 from hangar.operators.star import assign_flight_ids
 from hangar.sources.tables import RAW_COLUMNS
 from rows import FLIGHTS, RAW_SCHEMA
@@ -97,3 +98,19 @@ def test_numbered_lines_kept_as_a_table(spark, scratch):
     ids = lambda numbered: Counter(map(tuple, numbered.collect()))
     assert ids(assign_flight_ids(df, store=store)) == ids(assign_flight_ids(df))
     assert spark.read.parquet(store).count() == len(FLIGHTS) * 2
+
+
+def test_lines_are_numbered_without_sampling_or_storing_them(spark, monkeypatch):
+    rows = FLIGHTS * 3 + [(None,) * len(RAW_COLUMNS)] * 2
+    df = spark.createDataFrame(rows, RAW_SCHEMA)
+    monkeypatch.setattr(star, "ordered_scan", None)
+    ids = assign_flight_ids(df).collect()
+    assert sorted(r.Flight_ID for r in ids) == list(range(1, len(rows) + 1))
+    assert Counter(tuple(r)[:-1] for r in ids) == Counter(rows)
+
+
+def test_groups_too_large_for_a_task_are_numbered_by_ranges(spark, monkeypatch):
+    df = spark.createDataFrame(FLIGHTS * 20, RAW_SCHEMA)
+    assert numbered_rows(df, "FlightDate", ["Tail_Number"], largest=19) is None
+    monkeypatch.setattr(star, "numbered_rows", lambda *how: None)
+    assert sorted(r.Flight_ID for r in assign_flight_ids(df).collect()) == list(range(1, len(FLIGHTS) * 20 + 1))
