@@ -111,6 +111,6 @@ def test_lines_are_numbered_without_sampling_or_storing_them(spark, monkeypatch)
 
 def test_groups_too_large_for_a_task_are_numbered_by_ranges(spark, monkeypatch):
     df = spark.createDataFrame(FLIGHTS * 20, RAW_SCHEMA)
-    assert numbered_rows(df, "FlightDate", ["Tail_Number"], largest=19) is None
+    assert numbered_rows(df, RAW_COLUMNS, largest=19) is None
     monkeypatch.setattr(star, "numbered_rows", lambda *how: None)
     assert sorted(r.Flight_ID for r in assign_flight_ids(df).collect()) == list(range(1, len(FLIGHTS) * 20 + 1))
