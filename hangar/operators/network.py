missing_legs: whole lines are no longer shuffled to find repeated ones

Symptom: The query shuffled over eight times the bytes that it reads, since all 24 columns of each flight moved to its aircraft and day.
Evidence: Over 5.2 million flights (93 MB) it wrote and read 790 MB of shuffle, and a task held up to 570 MB while repeated lines were removed.
Fix: Only aircraft, date, origin and destination move now, with 16 bytes of a SHA-256 digest of all columns, by which repeated lines are told.
Effect: at 1 GB of input CPU 1923 -> 1667 s, shuffle 7.90 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 8356 -> 8869 s, shuffle 47.53 -> 11.34 GB, spill 47.53 -> 0.00 GB, read 5.62 -> 5.62 GB, longest task 47 -> 40 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 1634 -> 1622 s, shuffle 7.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 39 -> 45 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangar.functions import strict_date
@@ -11,6 +11,15 @@ from hangar.operators.ordering import deal_out, materialize
 from hangar.sources.tables import RAW_COLUMNS
 
 
+def line_digest(*columns: str) -> Column:
+    """16 bytes that stand for the text of all ``columns``, to tell whole lines apart without moving them.
+
+    The lengths come first, which keeps NULL from empty text and each text in its column.
+    """
+    lengths = [F.coalesce(F.octet_length(c).cast("string"), F.lit("-")) for c in columns]
+    return F.unhex(F.left(F.sha2(F.concat_ws(",", *lengths, *columns), 256), F.lit(32)))
+
+
 def missing_legs(priced: DataFrame) -> DataFrame:
     """Aircraft days whose legs form no route, and the least number of legs missing.
 
@@ -18,14 +27,14 @@ def missing_legs(priced: DataFrame) -> DataFrame:
     airports that a day's legs join, in whatever direction, form groups. A
     group needs as many routes as departures exceed arrivals at its airports,
     one at least, and each further route needs one more leg to reach it.
-    Repeated lines are one leg. A day is known by its distinct connections,
-    however many flights there are.
+    Repeated lines are one leg; they are told by a digest of all columns. A
+    day is known by its distinct connections, however many flights there are.
     """
     legs = priced.where(is_asset_flight() & ~is_cancelled()).select(
-        "tail_key", strict_date("FlightDate").alias("day"), *RAW_COLUMNS
+        "tail_key", strict_date("FlightDate").alias("FlightDate"), "Origin", "Dest", line_digest(*RAW_COLUMNS).alias("line")
     )
     # Dealt out by aircraft and day once, which serves all that follows.
-    legs = deal_out(legs, priced.count(), "tail_key", "day").distinct().withColumn("FlightDate", F.col("day"))
+    legs = deal_out(legs, priced.count(), "tail_key", "FlightDate").distinct()
     connections = legs.groupBy("tail_key", "FlightDate", "Origin", "Dest").agg(F.count("*").alias("n"))
     days = connections.groupBy("tail_key", "FlightDate").agg(
         F.sum("n").alias("legs"), F.collect_list(F.struct("Origin", "Dest", "n")).alias("flown")

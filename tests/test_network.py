@@ -55,6 +55,21 @@ def test_missing_leg_in_the_middle_of_a_rotation(spark):
     assert [r.missing_legs for r in missing_legs(price_flights(flights_df(spark, rows))).collect()] == [1]
 
 
+def test_legs_are_told_apart_by_all_columns(spark):
+    # Delay causes made up so that their texts are alike when run together.
+    causes = [("1", None), (None, "1"), ("1", ""), ("", "1"), ("1,2", "3"), ("1", "2,3"), ("12", "3"), (None, None), ("", ""), ("-", None), ("é", None), ("e\u0301", None)]
+    rows = [flight("N1", "1", "0", "0", (*own, None, None, None)) for own in causes]
+    found = missing_legs(price_flights(flights_df(spark, rows + rows[::2])))
+    assert [(r.tail_key, r.legs, r.missing_legs) for r in found.collect()] == [("N1", len(causes), len(causes) - 1)]
+
+
+def test_legs_are_moved_without_their_other_columns(spark):
+    plan = missing_legs(price_flights(flights_df(spark)))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().head()
+    assert plan.output().size() == 5
+
+
 def test_fewest_legs_reports_unreachable_airports(spark):
     # A long chain, a shortcut that was never flown and an airport seen only on a diverted flight.
     chain = [flight("N1", "1", "0", "0", origin=f"P{k:02}", dest=f"P{k + 1:02}") for k in range(15)]
